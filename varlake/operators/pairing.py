@@ -61,13 +61,16 @@ def pair_snapshots(
     by: tuple[str, ...] = (),
     keys: tuple[str, ...] = KEYS,
     measures: tuple[Measure, ...] = MEASURES,
+    keep_unpaired_side: bool = False,
 ) -> DataFrame:
     """Pair baseline and compare sums per ``by`` columns, region and key.
 
     ``tagged`` holds metric rows with a ``side`` column (see :func:`tag_sides`). Returns one row per
     paired key with ``base_*`` and ``comp_*`` sums (NaN counted as NULL; a missing side or an
     all-NULL sum is 0) and ``baseline_rows`` / ``compare_rows``, the number of input rows behind
-    each side (0 when the key is absent on that date).
+    each side (0 when the key is absent on that date). With ``keep_unpaired_side`` the output keeps
+    ``_unpaired_side``, the side of a key with a NULL part (NULL for complete keys), which with the
+    key identifies a row.
     """
     is_base = F.col(SIDE) == F.lit(BASELINE)
     is_comp = F.col(SIDE) == F.lit(COMPARE)
@@ -84,7 +87,8 @@ def pair_snapshots(
     filled = [
         F.coalesce(F.col(name).cast("double"), zero).alias(name) for m in measures for name in (m.base, m.comp)
     ]
-    return grouped.select(*by, "region", *keys, *filled, "baseline_rows", "compare_rows")
+    extra = ["_unpaired_side"] if keep_unpaired_side else []
+    return grouped.select(*by, "region", *keys, *extra, *filled, "baseline_rows", "compare_rows")
 
 
 def snapshot_pairs(

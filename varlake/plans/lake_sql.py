@@ -202,3 +202,32 @@ PREDICATE_ROWS_SQL = "SELECT * FROM lake_records WHERE sales_amount > 1000 AND q
 ACCOUNT_EXPOSURE_SQL = """SELECT account_code, region, eod_date, COUNT(*) AS rows,
        CAST(SUM(sales_amount) AS DECIMAL(28,2)) AS total_amount, SUM(quantity)::BIGINT AS total_quantity
 FROM lake_records GROUP BY ALL"""
+
+OBJECT_HISTORY_SQL = """WITH objs AS (SELECT DISTINCT file_name, listing_run, file_size FROM lake_listing)
+SELECT file_name, MIN(listing_run) AS first_run, MAX(listing_run) AS last_run,
+       arg_max(file_size, listing_run) AS last_size, COUNT(DISTINCT file_size) AS versions
+FROM objs GROUP BY file_name"""
+
+_CANDIDATES_GT = f"""{_SELECTION},
+gt AS (SELECT file_name FROM sel GROUP BY file_name
+       HAVING bool_or(column_name = 'sales_amount' AND COALESCE(TRY_CAST(statistics_max AS DECIMAL(38,10)) > 5000, true))
+           OR NOT bool_or(column_name = 'sales_amount'))"""
+
+LISTED_FILE_ROWS_SQL = f"""WITH {_CANDIDATES_GT}
+SELECT record_id, account_code, instrument, sales_amount, quantity, booked_at, region, eod_date
+FROM lake_records WHERE file_name IN (SELECT file_name FROM gt)"""
+
+FOOTER_STATS_SQL = """
+SELECT file_name, 'record_id' AS column_name, COUNT(*) AS rows, COUNT(record_id) AS num_values,
+       CAST(MIN(record_id) AS VARCHAR) AS statistics_min, CAST(MAX(record_id) AS VARCHAR) AS statistics_max
+FROM lake_records GROUP BY file_name
+UNION ALL
+SELECT file_name, 'account_code', COUNT(*), COUNT(account_code), MIN(account_code), MAX(account_code)
+FROM lake_records GROUP BY file_name
+UNION ALL
+SELECT file_name, 'sales_amount', COUNT(*), COUNT(sales_amount),
+       CAST(MIN(sales_amount) AS VARCHAR), CAST(MAX(sales_amount) AS VARCHAR)
+FROM lake_records GROUP BY file_name
+UNION ALL
+SELECT file_name, 'quantity', COUNT(*), COUNT(quantity), CAST(MIN(quantity) AS VARCHAR), CAST(MAX(quantity) AS VARCHAR)
+FROM lake_records GROUP BY file_name"""

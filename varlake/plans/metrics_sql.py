@@ -66,3 +66,9 @@ SELECT source_file, region,
        CASE WHEN regexp_matches(d, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END
          AS eod_date
 FROM p"""
+
+DAILY_TOTALS_SQL = """SELECT region, eod_date, COUNT(*) AS rows,
+       SUM(CASE WHEN isnan(calc_node_raw_hours) THEN NULL ELSE calc_node_raw_hours END) AS raw_hours,
+       SUM(CASE WHEN isnan(model_cpu_hours) THEN NULL ELSE model_cpu_hours END) AS model_cpu_hours,
+       SUM(CASE WHEN isnan(security_count_thousands) THEN NULL ELSE security_count_thousands END) AS security_thousands
+FROM batch_metrics GROUP BY ALL"""

@@ -318,3 +318,6 @@ GROUP_PAIRS_SQL = (
 GROUP_PCT_CHANGE_SQL = (
     _group_compare("region = 'nam'", "") + "\nSELECT parameter_group, pct_change_raw_hours, pct_change_sec FROM j"
 )
+
+METRICS_ROWS_SQL = """SELECT region, eod_date, parameter_group, instance_name, model_name, calc_node_raw_hours,
+       model_cpu_hours, security_count_thousands, source_file, loaded_at FROM batch_metrics"""
