@@ -228,10 +228,13 @@ def file_rows(catalog: DataFrame) -> DataFrame:
     )
 
 
-def numeric_order_key(text: Column) -> Column:
+def numeric_order_key(text: Column, physical: Column) -> Column:
     """Sort key of a numeric statistics text: as a double, ties broken by its exact decimal value
-    (integers beyond 2^53 stay distinct)."""
-    return F.struct(text.try_cast("double"), text.try_cast("decimal(38,10)"))
+    (integers beyond 2^53 stay distinct). NULL when the text is not a number of the column's kind
+    (an exact decimal, or for DOUBLE columns any double), so such a bound is never chosen."""
+    exact, approx = text.try_cast("decimal(38,10)"), text.try_cast("double")
+    readable = exact.isNotNull() | ((physical == F.lit("DOUBLE")) & approx.isNotNull())
+    return F.when(readable, F.struct(approx, exact))
 
 
 def column_bounds(catalog: DataFrame) -> DataFrame:
@@ -247,8 +250,8 @@ def column_bounds(catalog: DataFrame) -> DataFrame:
     lo, hi = F.col("statistics_min"), F.col("statistics_max")
     with_both = F.when(lo.isNotNull() & hi.isNotNull(), F.struct("file_name", "row_group"))
     return numeric.groupBy("table_name", "column_name").agg(
-        F.min_by(lo, F.when(lo.isNotNull(), numeric_order_key(lo))).alias("min_value"),
-        F.max_by(hi, F.when(hi.isNotNull(), numeric_order_key(hi))).alias("max_value"),
+        F.min_by(lo, numeric_order_key(lo, F.col("physical_type"))).alias("min_value"),
+        F.max_by(hi, numeric_order_key(hi, F.col("physical_type"))).alias("max_value"),
         F.countDistinct(with_both).alias("row_groups_with_stats"),
     )
 
@@ -256,10 +259,13 @@ def column_bounds(catalog: DataFrame) -> DataFrame:
 def repair_grain(catalog: DataFrame) -> DataFrame:
     """One row per (file, row group, column): the most recently updated of its copies.
 
-    A max-by aggregation rather than a window, so repeated copies collapse on the map side.
+    Copies updated at the same time are told apart by their other values (largest first, NULL
+    lowest), so a rerun keeps the same row. A max-by aggregation rather than a window, so repeated
+    copies collapse on the map side.
     """
     others = [c for c in CATALOG_COLUMNS if c not in GRAIN]
-    latest = catalog.groupBy(*GRAIN).agg(F.max_by(F.struct(*others), F.col("last_updated")).alias("_row"))
+    order = F.struct("last_updated", *[c for c in others if c != "last_updated"])
+    latest = catalog.groupBy(*GRAIN).agg(F.max_by(F.struct(*others), order).alias("_row"))
     return latest.select(*[F.col(c) if c in GRAIN else F.col(f"_row.{c}").alias(c) for c in CATALOG_COLUMNS])
 
 

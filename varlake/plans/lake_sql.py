@@ -145,7 +145,12 @@ FROM n GROUP BY ALL"""
 REPAIRED_GRAIN_SQL = """SELECT table_name, file_name, file_size, row_group, column_name, physical_type, logical_type,
        num_values, compression, statistics_min, statistics_max, region, eod_date, last_updated, row_group_rows
 FROM file_catalog
-QUALIFY row_number() OVER (PARTITION BY file_name, row_group, column_name ORDER BY last_updated DESC) = 1"""
+QUALIFY row_number() OVER (
+  PARTITION BY file_name, row_group, column_name
+  ORDER BY last_updated DESC NULLS LAST, table_name DESC NULLS LAST, file_size DESC NULLS LAST,
+           physical_type DESC NULLS LAST, logical_type DESC NULLS LAST, num_values DESC NULLS LAST,
+           compression DESC NULLS LAST, statistics_min DESC NULLS LAST, statistics_max DESC NULLS LAST,
+           region DESC NULLS LAST, eod_date DESC NULLS LAST, row_group_rows DESC NULLS LAST) = 1"""
 
 _SELECTION = """sel AS (SELECT * FROM file_catalog WHERE table_name = 'trade_positions' AND region = 'emea'
                 AND eod_date BETWEEN DATE '2025-10-06' AND DATE '2025-10-08')"""
