@@ -86,10 +86,13 @@ def check_metrics(metrics: DataFrame) -> MetricsCheck:
 
 
 def write_check(check: MetricsCheck, quarantine_path: str, clean_path: str | None = None) -> None:
-    """Writes quarantined rows (partitioned by region and date) and, if given, the clean rows."""
-    check.quarantine.write.mode("overwrite").partitionBy("region", "eod_date").parquet(quarantine_path)
+    """Writes the quarantined rows with their reasons and, if given, the clean rows as a table
+    partitioned by region and date."""
+    from varlake.sources.sinks import write_partitioned
+
+    check.quarantine.write.mode("overwrite").parquet(quarantine_path)
     if clean_path:
-        check.clean.write.mode("overwrite").partitionBy("region", "eod_date").parquet(clean_path)
+        write_partitioned(check.clean, clean_path, ("region", "eod_date"))
 
 
 def late_rows(metrics: DataFrame, grace_days: int = 2) -> DataFrame:

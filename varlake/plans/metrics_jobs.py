@@ -15,8 +15,14 @@ from varlake.sources.tables import read_table
 
 
 def metrics_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with missing keys, NaN measures or exact repeats, counted per region, date and reason."""
-    return quality.check_metrics(metrics_table(spark, data_dir)).counts
+    """Checks the metric rows: writes the quarantined rows with their reasons (to a fresh folder of
+    the shared checkpoint folder; the clean rows stay available as ``check_metrics(...).clean``)
+    and returns the problems counted per region, date and reason."""
+    from varlake.sources.scratch import scratch_path
+
+    check = quality.check_metrics(metrics_table(spark, data_dir))
+    quality.write_check(check, scratch_path(spark, "quarantine"))
+    return check.counts
 
 
 def metrics_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

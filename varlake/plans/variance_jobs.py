@@ -223,19 +223,28 @@ def requests_flagged(metrics: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def variance_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs every stored report request at once; each flagged key is tagged with its request."""
-    return requests_flagged(metrics_table(spark, data_dir), read_table(spark, data_dir, "run_requests"))
+    """Runs every stored report request at once and writes each request's flagged keys under its
+    own ``request_id=<id>`` folder (in a fresh folder of the shared checkpoint folder); returns the
+    written rows, tagged by request."""
+    from varlake.sources.scratch import scratch_path
+
+    flagged = requests_flagged(metrics_table(spark, data_dir), read_table(spark, data_dir, "run_requests"))
+    out_dir = scratch_path(spark, "request-results")
+    write_request_results(flagged, out_dir)
+    return read_request_results(spark, out_dir, flagged.schema)
 
 
 def write_request_results(flagged: DataFrame, out_dir: str) -> None:
     """Writes one result set per request under ``request_id=<id>`` of ``out_dir``, replacing
     earlier results of the same requests."""
-    (
-        flagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("request_id")
-        .parquet(out_dir)
-    )
+    from varlake.sources.sinks import write_partitioned
+
+    write_partitioned(flagged, out_dir, ("request_id",), dynamic=True)
+
+
+def read_request_results(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    """Request results written by :func:`write_request_results`, in their original column order."""
+    return spark.read.schema(schema).parquet(out_dir).select(*schema.fieldNames())
 
 
 # -- snapshot sums, filters and the group comparison -------------------------------------------

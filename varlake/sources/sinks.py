@@ -10,8 +10,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SPREAD = 8
+"""Tasks (and so files) per output partition when writing a partitioned table."""
+
+
+def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...], spread: int = SPREAD, dynamic: bool = False) -> None:
+    """Writes ``df`` as Parquet partitioned by ``columns``, replacing earlier output.
+
+    Rows are shuffled on the partition columns plus a salt derived from the row itself, so each
+    output partition gets at most ``spread`` files and a partition holding a large share of the
+    rows is still written by ``spread`` tasks. The salt is a hash of the row, so a retried task
+    sees the same rows. With ``dynamic`` only the partitions present in ``df`` are replaced.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+    spread_out = df.repartition(*columns, salt)
+    writer = spread_out.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
+
 
 @dataclass(frozen=True)
 class CsvTable:
