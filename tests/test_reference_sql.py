@@ -51,6 +51,7 @@ CASES = [
     (lake_jobs.lake_list_files, lake_sql.LISTED_FILES_SQL),
     (lake_jobs.lake_storage_summary, lake_sql.STORAGE_SUMMARY_SQL),
     (lake_jobs.lake_rewritten_files, lake_sql.REWRITTEN_FILES_SQL),
+    (lake_jobs.lake_late_files, lake_sql.LATE_FILES_SQL),
     (lake_jobs.catalog_changed_files, lake_sql.CHANGED_FILES_SQL),
     (lake_jobs.catalog_health, lake_sql.CATALOG_HEALTH_SQL),
     (lake_jobs.catalog_missing_dates, lake_sql.MISSING_DATES_SQL),

@@ -43,15 +43,21 @@ def _nan_measure(df: DataFrame) -> F.Column:
     return reduce(lambda a, b: a | b, tests) if tests else F.lit(False)
 
 
-def check_metrics(metrics: DataFrame) -> MetricsCheck:
+def check_metrics(metrics: DataFrame, stage=None) -> MetricsCheck:
     """Sorts metric rows into clean rows and quarantined rows with their reasons.
 
     ``null_key``: a key part is NULL. ``nan_measure``: a measure is NaN (NULL alone is fine).
     ``exact_repeat``: the row equals an earlier row in every column; every copy after the first
     counts. A row may have several reasons.
+
+    ``stage``, if given, receives the table of distinct rows with their copy counts and returns it
+    stored (for example written to the checkpoint folder), so that the clean rows, the quarantine
+    and the counts all read one grouping of the input instead of grouping it once each.
     """
     columns = metrics.columns
     distinct = metrics.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if stage is not None:
+        distinct = stage(distinct)
     null_key, nan = any_null(KEYS), _nan_measure(metrics)
     repeated = F.col("_copies") > 1
     reasons = F.filter(

@@ -238,3 +238,16 @@ def account_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("sales_amount").cast("decimal(28,2)").alias("total_amount"),
         F.sum("quantity").alias("total_quantity"),
     )
+
+
+def lake_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored data files that first appeared in a later listing run than their (table, date),
+    the files an incremental sync run after every listing never profiles."""
+    files = data_files(listing_run(listing_table(spark, data_dir)), LAKE.root)
+    first_file = files.groupBy("file_name").agg(F.min("listing_run").alias("first_run"))
+    first_pair = files.groupBy("table_name", "eod_date").agg(F.min("listing_run").alias("pair_first_run"))
+    stored = storage(spark, data_dir).join(first_file, "file_name")
+    late = stored.join(broadcast_if_small(first_pair), ["table_name", "eod_date"]).where(
+        F.col("first_run") > F.col("pair_first_run")
+    )
+    return late.select("table_name", "region", "eod_date", "file_name", "first_run", "pair_first_run")

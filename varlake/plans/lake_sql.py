@@ -236,3 +236,10 @@ FROM lake_records GROUP BY file_name
 UNION ALL
 SELECT file_name, 'quantity', COUNT(*), COUNT(quantity), CAST(MIN(quantity) AS VARCHAR), CAST(MAX(quantity) AS VARCHAR)
 FROM lake_records GROUP BY file_name"""
+
+LATE_FILES_SQL = f"""WITH {_objects("TRUE")},
+ff AS (SELECT file_name, MIN(listing_run) AS first_run FROM storage GROUP BY file_name),
+fp AS (SELECT table_name, eod_date, MIN(listing_run) AS pair_first_run FROM storage GROUP BY ALL)
+SELECT s.table_name, s.region, s.eod_date, s.file_name, ff.first_run, fp.pair_first_run
+FROM storage s JOIN ff USING (file_name) JOIN fp ON s.table_name = fp.table_name AND s.eod_date = fp.eod_date
+WHERE s.listing_run = 4 AND ff.first_run > fp.pair_first_run"""

@@ -18,9 +18,9 @@ def metrics_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks the metric rows: writes the quarantined rows with their reasons (to a fresh folder of
     the shared checkpoint folder; the clean rows stay available as ``check_metrics(...).clean``)
     and returns the problems counted per region, date and reason."""
-    from varlake.sources.scratch import scratch_path
+    from varlake.sources.scratch import materialize, scratch_path
 
-    check = quality.check_metrics(metrics_table(spark, data_dir))
+    check = quality.check_metrics(metrics_table(spark, data_dir), lambda df: materialize(spark, df, "metrics-rows"))
     quality.write_check(check, scratch_path(spark, "quarantine"))
     return check.counts
 
