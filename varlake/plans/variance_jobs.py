@@ -190,10 +190,19 @@ def request_sides(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", F.col("region").alias("_request_region"), F.inline(sides))
 
 
-def rows_of_requests(metrics: DataFrame, requests: DataFrame) -> DataFrame:
+def rows_of_requests(metrics: DataFrame, requests: DataFrame, max_dates: int = 10_000) -> DataFrame:
     """Metric rows selected by each request side: the side's date, and the request's region
-    unless that is NULL or empty (all regions)."""
-    sides = broadcast_if_small(request_sides(requests))
+    unless that is NULL or empty (all regions).
+
+    The request sides are broadcast after a size check. When the requests name at most
+    ``max_dates`` distinct dates, those dates are also applied to the metrics as a literal list,
+    which prunes a date-partitioned metrics tree to the requested snapshots before the join.
+    """
+    sides = request_sides(requests)
+    dates = [r[0] for r in sides.select("_side_date").distinct().limit(max_dates + 1).collect()]
+    if len(dates) <= max_dates:
+        metrics = metrics.where(F.col("eod_date").isin(*[d for d in dates if d is not None]))
+    sides = broadcast_if_small(sides)
     region = F.col("_request_region")
     cond = (metrics["eod_date"] == sides["_side_date"]) & (
         region.isNull() | (region == F.lit("")) | (metrics["region"] == region)
