@@ -9,8 +9,6 @@ on that key, so the comparison costs one shuffle of each side.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -402,8 +400,3 @@ def untracked_files(storage: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def empty_catalog(spark) -> DataFrame:
     return spark.createDataFrame([], CATALOG_SCHEMA)
-
-
-def decimal_text(value) -> str:
-    """A comparison value as exact text (``Decimal`` keeps every digit)."""
-    return str(Decimal(str(value)))

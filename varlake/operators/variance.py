@@ -16,7 +16,6 @@ from varlake.functions.columns import (
     ANY_FLAG,
     DEFAULT_PCT_THRESHOLD,
     FLAGGED_COLUMNS,
-    KEYS,
     MEASURES,
     Measure,
     delta_thresholds,
@@ -223,18 +222,3 @@ def with_delta_flags(flags: DataFrame, thresholds: dict | None = None, measures:
     """Adds ``_delta_<short>``: whether the measure's |delta| alone exceeds its threshold."""
     limits = delta_thresholds(thresholds)
     return flags.withColumns({f"_delta_{m.short}": exceeds(F.col(m.delta), limits[m.short]) for m in measures})
-
-
-__all__ = [
-    "KEYS",
-    "flagged_table",
-    "flagged_variances",
-    "group_scores",
-    "model_cpu",
-    "raw_weighted_pct",
-    "signed_series",
-    "stacked_series",
-    "top_groups",
-    "top_models",
-    "with_flags",
-]

@@ -157,18 +157,19 @@ _SELECTION = """sel AS (SELECT * FROM file_catalog WHERE table_name = 'trade_pos
 
 PARTITION_ROWS_SQL = f"WITH {_SELECTION} SELECT * FROM sel"
 
-_OPS = """ops AS (SELECT * FROM (VALUES ('>'), ('>='), ('<'), ('<='), ('='), ('!=')) AS t(op)),
-b AS (SELECT *, TRY_CAST(statistics_min AS DECIMAL(38,10)) AS lo, TRY_CAST(statistics_max AS DECIMAL(38,10)) AS hi
+# Row-group rules per operator for ``sales_amount <op> 5000``; a NULL or unreadable bound passes.
+_PASS_RULES = (
+    (">", "COALESCE(hi > 5000, true)"),
+    (">=", "COALESCE(hi >= 5000, true)"),
+    ("<", "COALESCE(lo < 5000, true)"),
+    ("<=", "COALESCE(lo <= 5000, true)"),
+    ("=", "COALESCE(lo <= 5000, true) AND COALESCE(hi >= 5000, true)"),
+    ("!=", "NOT (COALESCE(lo = 5000, false) AND COALESCE(hi = 5000, false))"),
+)
+_OPS = """b AS (SELECT *, TRY_CAST(statistics_min AS DECIMAL(38,10)) AS lo, TRY_CAST(statistics_max AS DECIMAL(38,10)) AS hi
       FROM sel WHERE column_name = 'sales_amount'),
 passing AS (
-  SELECT ops.op, b.file_name, b.row_group FROM b, ops
-  WHERE CASE ops.op
-          WHEN '>' THEN COALESCE(hi > 5000, true)
-          WHEN '>=' THEN COALESCE(hi >= 5000, true)
-          WHEN '<' THEN COALESCE(lo < 5000, true)
-          WHEN '<=' THEN COALESCE(lo <= 5000, true)
-          WHEN '=' THEN COALESCE(lo <= 5000, true) AND COALESCE(hi >= 5000, true)
-          ELSE NOT (COALESCE(lo = 5000, false) AND COALESCE(hi = 5000, false)) END)"""
+""" + "\n  UNION ALL\n".join(f"  SELECT '{op}' AS op, file_name, row_group FROM b WHERE {rule}" for op, rule in _PASS_RULES) + ")"
 
 PASSING_ROW_GROUPS_SQL = f"WITH {_SELECTION}, {_OPS} SELECT DISTINCT op, file_name, row_group FROM passing"
 
@@ -176,7 +177,7 @@ CANDIDATE_FILES_SQL = f"""WITH {_SELECTION}, {_OPS},
 no_stats AS (SELECT DISTINCT file_name FROM sel
              WHERE file_name NOT IN (SELECT file_name FROM sel WHERE column_name = 'sales_amount'))
 SELECT DISTINCT op, file_name FROM passing
-UNION SELECT ops.op, no_stats.file_name FROM ops, no_stats"""
+""" + "\n".join(f"UNION SELECT '{op}', file_name FROM no_stats" for op, _ in _PASS_RULES)
 
 SKIPPING_RATIO_SQL = """WITH sel AS (SELECT * FROM file_catalog WHERE table_name = 'trade_positions'),
 per_file AS (

@@ -208,14 +208,15 @@ SELECT region, baseline_date, compare_date, COUNT(*) AS keys_paired,
        COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags
 FROM f GROUP BY region, baseline_date, compare_date"""
 
-REQUEST_ROWS_SQL = """
-SELECT r.request_id, s.side, m.region, m.eod_date, m.parameter_group, m.instance_name, m.model_name,
+def _request_side(side: str, date_column: str) -> str:
+    return f"""
+SELECT r.request_id, '{side}' AS side, m.region, m.eod_date, m.parameter_group, m.instance_name, m.model_name,
        m.calc_node_raw_hours, m.model_cpu_hours, m.security_count_thousands
 FROM run_requests r
-CROSS JOIN (VALUES ('baseline'), ('compare')) AS s(side)
-JOIN batch_metrics m
-  ON m.eod_date = CASE s.side WHEN 'baseline' THEN r.baseline_date ELSE r.compare_date END
- AND (r.region IS NULL OR r.region = '' OR m.region = r.region)"""
+JOIN batch_metrics m ON m.eod_date = r.{date_column} AND (r.region IS NULL OR r.region = '' OR m.region = r.region)"""
+
+
+REQUEST_ROWS_SQL = _request_side("baseline", "baseline_date") + "\nUNION ALL" + _request_side("compare", "compare_date")
 
 REQUESTS_FLAGGED_SQL = f"""WITH
 m AS ({_clean_metrics()}),

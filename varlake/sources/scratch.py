@@ -34,10 +34,3 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Points Spark's RDD checkpointing at ``spark.checkpoint.dir`` when it has no folder yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
