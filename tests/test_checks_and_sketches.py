@@ -87,8 +87,9 @@ def test_distinct_keys_within_five_percent(spark):
     exact = dict(
         ((r, d), n)
         for r, d, n in con.execute(
-            "SELECT region, eod_date, COUNT(DISTINCT (parameter_group, instance_name, model_name)) FROM batch_metrics "
-            "WHERE parameter_group IS NOT NULL AND instance_name IS NOT NULL AND model_name IS NOT NULL GROUP BY ALL"
+            "SELECT region, eod_date, COUNT(DISTINCT (parameter_group, instance_name, model_name)) FILTER ("
+            "WHERE parameter_group IS NOT NULL AND instance_name IS NOT NULL AND model_name IS NOT NULL) "
+            "FROM batch_metrics GROUP BY ALL"
         ).fetchall()
     )
     got = {(r.region, r.eod_date): r.approx_keys for r in metrics_jobs.approx_distinct_keys(spark, data).collect()}

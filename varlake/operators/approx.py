@@ -17,10 +17,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_keys(metrics: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
-    """Approximate number of distinct keys per region and date; rows with a NULL key part are left out."""
-    complete = metrics.where(~any_null(keys))
-    return complete.groupBy("region", "eod_date").agg(
-        F.approx_count_distinct(F.struct(*keys), DISTINCT_RSD).alias("approx_keys")
+    """Approximate number of distinct keys per region and date present; keys with a NULL part
+    are not counted."""
+    complete_key = F.when(~any_null(keys), F.struct(*keys))
+    return metrics.groupBy("region", "eod_date").agg(
+        F.approx_count_distinct(complete_key, DISTINCT_RSD).alias("approx_keys")
     )
 
 

@@ -4,7 +4,9 @@ Plain Parquet has no MERGE, so each micro-batch writes a new version of the tabl
 ``v=<batch_id>``: the previous committed version with the batch's keys replaced by their updated
 rows. A version counts once Spark's ``_SUCCESS`` marker is in it. Writing version ``batch_id`` again
 (after a restart replays that batch) overwrites it with the same content, so a replay neither
-double-counts nor loses an update.
+double-counts nor loses an update. Versions this object wrote itself are dropped once two newer
+ones exist, so a long-running stream keeps a bounded number of versions; versions left by an
+earlier run stay.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -62,3 +65,15 @@ class VersionedTable:
             cond = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(updates[k]) for k in self.keys])
             merged = previous.join(updates.select(*self.keys), cond, "left_anti").unionByName(updates)
         merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        self._drop_old_own_versions()
+
+    def _drop_old_own_versions(self, keep: int = 2) -> None:
+        """Deletes versions written by this object that are older than the ``keep`` newest."""
+        newest = sorted(self.committed_versions())[-keep:]
+        fs, jvm = self._fs()
+        for v in list(self._written):
+            if newest and v < newest[0]:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(v)), True)
+                self._written.remove(v)
