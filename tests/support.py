@@ -18,7 +18,13 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A table set below the data root; tests of a set that is not there are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        import pytest
+
+        pytest.skip(f"no table set {name} under {data_root()}")
+    return path
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
