@@ -14,6 +14,8 @@ CASES = [
     (variance_jobs.variance_flagged, variance_sql.FLAGGED_VARIANCES_SQL),
     (variance_jobs.variance_report_all_regions, variance_sql.FLAGGED_VARIANCES_ALL_REGIONS_SQL),
     (variance_jobs.variance_requests_batch, variance_sql.REQUESTS_FLAGGED_SQL),
+    (variance_jobs.request_top_groups, variance_sql.REQUEST_TOP_GROUPS_SQL),
+    (variance_jobs.request_top_models, variance_sql.REQUEST_TOP_MODELS_SQL),
     (variance_jobs.variance_as_of, variance_sql.FLAGGED_VARIANCES_AS_OF_SQL),
     (variance_jobs.variance_daily_series, variance_sql.DAILY_SERIES_SQL),
     (variance_jobs.variance_flag_counts, variance_sql.FLAG_COUNTS_SQL),
@@ -65,6 +67,7 @@ CASES = [
     (lake_jobs.catalog_tracked_dates, lake_sql.TRACKED_DATES_SQL),
     (lake_jobs.catalog_file_rows, lake_sql.FILE_ROWS_SQL),
     (lake_jobs.catalog_column_bounds, lake_sql.COLUMN_BOUNDS_SQL),
+    (lake_jobs.catalog_partition_bounds, lake_sql.PARTITION_BOUNDS_SQL),
     (lake_jobs.catalog_repair_grain, lake_sql.REPAIRED_GRAIN_SQL),
     (lake_jobs.catalog_filter_partitions, lake_sql.PARTITION_ROWS_SQL),
     (lake_jobs.catalog_filter_stats, lake_sql.PASSING_ROW_GROUPS_SQL),

@@ -235,11 +235,13 @@ def numeric_order_key(text: Column, physical: Column) -> Column:
     return F.when(readable, F.struct(approx, exact))
 
 
-def column_bounds(catalog: DataFrame) -> DataFrame:
-    """Overall minimum and maximum of each numeric column of each table, compared as numbers.
+def column_bounds(catalog: DataFrame, by: tuple[str, ...] = ("table_name", "column_name")) -> DataFrame:
+    """Overall minimum and maximum of each numeric column per ``by`` group (by default per table),
+    compared as numbers.
 
     Numeric columns are those of physical type INT32, INT64 or DOUBLE with no logical type or a
-    Decimal one. The chosen bounds keep their original text.
+    Decimal one. The chosen bounds keep their original text. ``row_groups_with_stats`` counts the
+    distinct row groups that have both bounds.
     """
     numeric = catalog.where(
         (F.col("logical_type").isNull() | F.col("logical_type").startswith("Decimal"))
@@ -247,7 +249,7 @@ def column_bounds(catalog: DataFrame) -> DataFrame:
     )
     lo, hi = F.col("statistics_min"), F.col("statistics_max")
     with_both = F.when(lo.isNotNull() & hi.isNotNull(), F.struct("file_name", "row_group"))
-    return numeric.groupBy("table_name", "column_name").agg(
+    return numeric.groupBy(*by).agg(
         F.min_by(lo, numeric_order_key(lo, F.col("physical_type"))).alias("min_value"),
         F.max_by(hi, numeric_order_key(hi, F.col("physical_type"))).alias("max_value"),
         F.countDistinct(with_both).alias("row_groups_with_stats"),

@@ -82,15 +82,18 @@ def weighted_pct(delta: str, base: str) -> Column:
     return F.try_divide(F.sum(delta).cast("double") * F.lit(100.0), F.sum(base).cast("double"))
 
 
-def group_scores(flagged: DataFrame, measures: tuple[Measure, ...] = MEASURES) -> DataFrame:
-    """Per parameter group, the weighted percentage change of its flagged keys per measure.
+def group_scores(
+    flagged: DataFrame, measures: tuple[Measure, ...] = MEASURES, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per parameter group (within each ``by`` group), the weighted percentage change of its
+    flagged keys per measure.
 
     Groups that are NULL are dropped. ``total_weighted_abs`` adds the absolute weighted
     percentages, counting an undefined one as 0.
     """
     per_group = (
         flagged.where(F.col("parameter_group").isNotNull())
-        .groupBy("parameter_group")
+        .groupBy(*by, "parameter_group")
         .agg(*[weighted_pct(m.delta, m.base).alias(m.weighted) for m in measures])
     )
     total = reduce(lambda a, b: a + b, [F.coalesce(F.abs(F.col(m.weighted)), F.lit(0.0)) for m in measures])
@@ -119,19 +122,31 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_groups_per(scores: DataFrame, by: tuple[str, ...], k: Column) -> DataFrame:
+    """Per ``by`` group, its ``k`` (a column, e.g. each request's own top_k) groups with the
+    largest total weighted change, ties by group name, with a 1-based ``rank``.
+
+    The ranking window holds one ``by`` group's parameter groups, a bounded set.
+    """
+    order = Window.partitionBy(*by).orderBy(F.desc("total_weighted_abs"), F.asc("parameter_group"))
+    ranked = scores.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k)
+
+
 def top_groups(scores: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` groups with the largest total weighted change, ties by group name ascending."""
     return top_k(scores, [F.desc("total_weighted_abs"), F.asc("parameter_group")], k)
 
 
-def model_cpu(flagged: DataFrame) -> DataFrame:
-    """Per model over flagged rows: |mean CPU percent| (NULLs skipped) and |summed CPU-hour change|.
+def model_cpu(flagged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per model (within each ``by`` group) over flagged rows: |mean CPU percent| (NULLs skipped)
+    and |summed CPU-hour change|.
 
     The absolute value comes after aggregating, so opposite moves cancel. NULL models are dropped.
     """
     return (
         flagged.where(F.col("model_name").isNotNull())
-        .groupBy("model_name")
+        .groupBy(*by, "model_name")
         .agg(
             F.abs(F.avg("pct_model_cpu_hours")).alias("pct_model_cpu_hours"),
             F.abs(F.sum("delta_model_cpu_hours")).cast("double").alias("delta_model_cpu_hours"),
@@ -139,6 +154,13 @@ def model_cpu(flagged: DataFrame) -> DataFrame:
     )
 
 
+def top_models_per(models: DataFrame, by: tuple[str, ...], k: Column) -> DataFrame:
+    """Per ``by`` group, its ``k`` models with the largest absolute mean CPU percent (undefined
+    last, ties by name), with a 1-based ``rank``."""
+    order = Window.partitionBy(*by).orderBy(F.desc_nulls_last("pct_model_cpu_hours"), F.asc("model_name"))
+    return models.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+
+
 def top_models(models: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` models with the largest absolute mean CPU percent, undefined last, ties by name."""
     return top_k(models, [F.desc_nulls_last("pct_model_cpu_hours"), F.asc("model_name")], k)

@@ -161,6 +161,13 @@ def catalog_column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.column_bounds(catalog_table(spark, data_dir))
 
 
+def catalog_partition_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric bounds of each column per table, region and date, from catalog statistics: what a
+    query needs to rule out whole partitions before looking at single files."""
+    by = ("table_name", "region", "eod_date", "column_name")
+    return cat.column_bounds(catalog_table(spark, data_dir), by)
+
+
 def catalog_repair_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog cleaned to one row per file, row group and column."""
     return cat.repair_grain(catalog_table(spark, data_dir))

@@ -124,10 +124,12 @@ SELECT r.file_name, MAX(r.table_name) AS table_name, COUNT(*) AS row_groups, SUM
        (SELECT COUNT(DISTINCT column_name) FROM file_catalog c WHERE c.file_name = r.file_name) AS columns
 FROM rg r GROUP BY r.file_name"""
 
-COLUMN_BOUNDS_SQL = """WITH n AS (
+def _bounds(by: str) -> str:
+    """Numeric bounds per ``by`` columns; integers and decimals compared exactly, doubles as doubles."""
+    return f"""WITH n AS (
   SELECT * FROM file_catalog
   WHERE (logical_type IS NULL OR logical_type LIKE 'Decimal%') AND physical_type IN ('INT32', 'INT64', 'DOUBLE'))
-SELECT table_name, column_name,
+SELECT {by},
        COALESCE(
          arg_min(statistics_min, TRY_CAST(statistics_min AS DECIMAL(38,10)))
            FILTER (WHERE physical_type <> 'DOUBLE' AND TRY_CAST(statistics_min AS DECIMAL(38,10)) IS NOT NULL),
@@ -140,7 +142,12 @@ SELECT table_name, column_name,
            FILTER (WHERE physical_type = 'DOUBLE' AND TRY_CAST(statistics_max AS DOUBLE) IS NOT NULL)) AS max_value,
        COUNT(DISTINCT (file_name, row_group)) FILTER (WHERE statistics_min IS NOT NULL AND statistics_max IS NOT NULL)
          AS row_groups_with_stats
-FROM n GROUP BY ALL"""
+FROM n GROUP BY {by}"""
+
+
+COLUMN_BOUNDS_SQL = _bounds("table_name, column_name")
+
+PARTITION_BOUNDS_SQL = _bounds("table_name, region, eod_date, column_name")
 
 REPAIRED_GRAIN_SQL = """SELECT table_name, file_name, file_size, row_group, column_name, physical_type, logical_type,
        num_values, compression, statistics_min, statistics_max, region, eod_date, last_updated, row_group_rows

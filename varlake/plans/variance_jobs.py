@@ -243,6 +243,30 @@ def variance_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_request_results(spark, out_dir, flagged.schema)
 
 
+def request_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored request's own ``top_k`` parameter groups by total weighted change of their
+    flagged keys, ranked within the request."""
+    requests = read_table(spark, data_dir, "run_requests")
+    flagged = requests_flagged(metrics_table(spark, data_dir), requests)
+    scores = variance.group_scores(flagged, by=("request_id",))
+    scores = scores.join(broadcast_if_small(requests.select("request_id", "top_k")), "request_id")
+    top = variance.top_groups_per(scores, ("request_id",), F.col("top_k"))
+    return top.select(
+        "request_id", "parameter_group", *(m.weighted for m in MEASURES), "total_weighted_abs", "rank"
+    )
+
+
+def request_top_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored request's own ``top_k`` models by absolute mean CPU percent change of their
+    flagged keys, ranked within the request."""
+    requests = read_table(spark, data_dir, "run_requests")
+    flagged = requests_flagged(metrics_table(spark, data_dir), requests)
+    models = variance.model_cpu(flagged, by=("request_id",))
+    models = models.join(broadcast_if_small(requests.select("request_id", "top_k")), "request_id")
+    top = variance.top_models_per(models, ("request_id",), F.col("top_k"))
+    return top.select("request_id", "model_name", "pct_model_cpu_hours", "delta_model_cpu_hours", "rank")
+
+
 def write_request_results(flagged: DataFrame, out_dir: str) -> None:
     """Writes one result set per request under ``request_id=<id>`` of ``out_dir``, replacing
     earlier results of the same requests."""

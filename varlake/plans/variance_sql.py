@@ -322,3 +322,33 @@ GROUP_PCT_CHANGE_SQL = (
 
 METRICS_ROWS_SQL = """SELECT region, eod_date, parameter_group, instance_name, model_name, calc_node_raw_hours,
        model_cpu_hours, security_count_thousands, source_file, loaded_at FROM batch_metrics"""
+
+REQUEST_TOP_GROUPS_SQL = f"""WITH flagged AS ({REQUESTS_FLAGGED_SQL}),
+scores AS (
+  SELECT request_id, parameter_group,
+         CASE WHEN SUM(base_raw_hours) = 0 THEN NULL ELSE SUM(delta_raw_hours) * 100 / SUM(base_raw_hours) END AS weighted_pct_raw,
+         CASE WHEN SUM(base_model_cpu_hours) = 0 THEN NULL
+              ELSE SUM(delta_model_cpu_hours) * 100 / SUM(base_model_cpu_hours) END AS weighted_pct_cpu,
+         CASE WHEN SUM(base_security_thousands) = 0 THEN NULL
+              ELSE SUM(delta_security_thousands) * 100 / SUM(base_security_thousands) END AS weighted_pct_sec
+  FROM flagged WHERE parameter_group IS NOT NULL GROUP BY request_id, parameter_group),
+scored AS (
+  SELECT *, COALESCE(abs(weighted_pct_raw), 0) + COALESCE(abs(weighted_pct_cpu), 0)
+            + COALESCE(abs(weighted_pct_sec), 0) AS total_weighted_abs FROM scores),
+ranked AS (
+  SELECT s.*, CAST(row_number() OVER (PARTITION BY s.request_id ORDER BY total_weighted_abs DESC, parameter_group)
+              AS INTEGER) AS rank, r.top_k
+  FROM scored s JOIN run_requests r USING (request_id))
+SELECT request_id, parameter_group, weighted_pct_raw, weighted_pct_cpu, weighted_pct_sec, total_weighted_abs, rank
+FROM ranked WHERE rank <= top_k"""
+
+REQUEST_TOP_MODELS_SQL = f"""WITH flagged AS ({REQUESTS_FLAGGED_SQL}),
+models AS (
+  SELECT request_id, model_name, abs(AVG(pct_model_cpu_hours)) AS pct_model_cpu_hours,
+         abs(SUM(delta_model_cpu_hours)) AS delta_model_cpu_hours
+  FROM flagged WHERE model_name IS NOT NULL GROUP BY request_id, model_name),
+ranked AS (
+  SELECT m.*, CAST(row_number() OVER (PARTITION BY m.request_id ORDER BY pct_model_cpu_hours DESC NULLS LAST, model_name)
+              AS INTEGER) AS rank, r.top_k
+  FROM models m JOIN run_requests r USING (request_id))
+SELECT request_id, model_name, pct_model_cpu_hours, delta_model_cpu_hours, rank FROM ranked WHERE rank <= top_k"""
