@@ -36,7 +36,7 @@ def read_metrics_tree(spark: SparkSession, root: str, data_schema: T.StructType
         spark_conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
     if date_dir != "eod_date":
         df = df.withColumnRenamed(date_dir, "eod_date")
-    return df.withColumn("eod_date", F.col("eod_date").cast("date"))
+    return df.withColumn("eod_date", F.col("eod_date").try_cast("date"))
 
 
 def _date_directory(spark: SparkSession, root: str) -> str:
