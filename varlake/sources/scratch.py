@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``); an error if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``, or the folder given to
+    ``SparkContext.setCheckpointDir``); an error if neither is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder for intermediate tables")
     return root.rstrip("/")
