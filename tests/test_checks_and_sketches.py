@@ -29,6 +29,26 @@ def test_quarantine_and_clean_rows(spark):
     assert sum(r.copies for r in check.quarantine.collect()) == 4
 
 
+def test_counts_from_the_quarantine_equal_the_counts(spark):
+    cols = "region string, eod_date date, parameter_group string, instance_name string, model_name string, calc_node_raw_hours double, model_cpu_hours double, security_count_thousands double, source_file string, loaded_at timestamp_ntz"
+    d, e, t = date(2025, 10, 1), date(2025, 10, 2), datetime(2025, 10, 1, 20)
+    rows = [
+        ("nam", d, None, "i1", "m1", 1.0, 1.0, 1.0, "f", t),
+        ("nam", d, None, "i1", "m1", 1.0, 1.0, 1.0, "f", t),
+        ("nam", d, "g2", "i1", None, float("nan"), None, 1.0, "f", t),
+        ("nam", d, "g2", "i1", None, float("nan"), None, 1.0, "f", t),
+        ("nam", d, "g2", "i1", None, float("nan"), None, 1.0, "f", t),
+        ("emea", e, "g1", "i1", "m1", 1.0, 1.0, 1.0, "f", t),
+        ("emea", e, "g1", "i1", "m1", 1.0, 1.0, 1.0, "f", t),
+        ("emea", e, "g1", "i2", "m1", float("nan"), 1.0, 1.0, "f", t),
+        (None, None, "g1", "i1", "m1", 1.0, 1.0, 1.0, "f", t),
+    ]
+    check = quality.check_metrics(spark.createDataFrame(rows, cols))
+    want = support.multiset(map(tuple, check.counts.collect()))
+    assert support.multiset(map(tuple, quality.quarantine_counts(check.quarantine).collect())) == want
+    assert want[("nam", d, "exact_repeat", 3)] == 1 and want[("nam", d, "null_key", 5)] == 1
+
+
 def test_request_findings(spark):
     metrics = variance_jobs.metrics_table(spark, support.data_dir("sf0.001"))
     cols = "request_id bigint, region string, baseline_date date, compare_date date, pct_threshold double, raw_delta_threshold double, cpu_delta_threshold double, sec_delta_threshold double, top_k int"

@@ -91,6 +91,39 @@ def check_metrics(metrics: DataFrame, stage=None) -> MetricsCheck:
     return MetricsCheck(clean, quarantine, counts)
 
 
+def quarantine_counts(quarantine: DataFrame) -> DataFrame:
+    """The per region, date and reason counts of :class:`MetricsCheck`, from its quarantine alone.
+
+    A quarantined row stands for ``copies`` input rows: all of its copies when it has a NULL key
+    part or a NaN measure, every copy after the first otherwise. Reading the (usually small) written
+    quarantine avoids storing or regrouping the whole input.
+    """
+
+    def has(reason: str) -> F.Column:
+        return F.array_contains("reasons", reason)
+
+    bad = has(NULL_KEY) | has(NAN_MEASURE)
+    per_reason = quarantine.select(
+        "region",
+        "eod_date",
+        F.inline(
+            F.array(
+                F.struct(F.lit(NULL_KEY).alias("reason"), F.when(has(NULL_KEY), F.col("copies")).alias("rows")),
+                F.struct(F.lit(NAN_MEASURE).alias("reason"), F.when(has(NAN_MEASURE), F.col("copies")).alias("rows")),
+                F.struct(
+                    F.lit(EXACT_REPEAT).alias("reason"),
+                    F.when(has(EXACT_REPEAT), F.when(bad, F.col("copies") - 1).otherwise(F.col("copies"))).alias("rows"),
+                ),
+            )
+        ),
+    )
+    return (
+        per_reason.where(F.col("rows").isNotNull())
+        .groupBy("region", "eod_date", "reason")
+        .agg(F.sum("rows").alias("rows"))
+    )
+
+
 def write_check(check: MetricsCheck, quarantine_path: str, clean_path: str | None = None) -> None:
     """Writes the quarantined rows with their reasons and, if given, the clean rows as a table
     partitioned by region and date."""

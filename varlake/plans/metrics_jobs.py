@@ -17,12 +17,17 @@ from varlake.sources.tables import read_table
 def metrics_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks the metric rows: writes the quarantined rows with their reasons (to a fresh folder of
     the shared checkpoint folder; the clean rows stay available as ``check_metrics(...).clean``)
-    and returns the problems counted per region, date and reason."""
-    from varlake.sources.scratch import materialize, scratch_path
+    and returns the problems counted per region, date and reason, read from the written quarantine.
 
-    check = quality.check_metrics(metrics_table(spark, data_dir), lambda df: materialize(spark, df, "metrics-rows"))
-    quality.write_check(check, scratch_path(spark, "quarantine"))
-    return check.counts
+    The input is grouped once (on every column, to find exact repeats); only failing rows are
+    written, so the job never stores a second copy of the whole table.
+    """
+    from varlake.sources.scratch import scratch_path
+
+    check = quality.check_metrics(metrics_table(spark, data_dir))
+    path = scratch_path(spark, "quarantine")
+    quality.write_check(check, path)
+    return quality.quarantine_counts(spark.read.parquet(path))
 
 
 def metrics_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
