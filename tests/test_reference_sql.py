@@ -18,6 +18,7 @@ CASES = [
     (variance_jobs.request_top_models, variance_sql.REQUEST_TOP_MODELS_SQL),
     (variance_jobs.variance_as_of, variance_sql.FLAGGED_VARIANCES_AS_OF_SQL),
     (variance_jobs.variance_daily_series, variance_sql.DAILY_SERIES_SQL),
+    (variance_jobs.variance_flag_streaks, variance_sql.FLAG_STREAKS_SQL),
     (variance_jobs.variance_flag_counts, variance_sql.FLAG_COUNTS_SQL),
     (variance_jobs.variance_threshold_sweep, variance_sql.THRESHOLD_SWEEP_SQL),
     (variance_jobs.variance_deltas, variance_sql.SNAPSHOT_DELTAS_SQL),

@@ -44,9 +44,24 @@ def ratio(delta: Column, base: Column) -> Column:
     return F.try_divide(as_double(delta), as_double(base))
 
 
+TIE_MARGIN = 1e-12
+"""Relative margin within which a value counts as equal to its threshold.
+
+Sums of the same rows in another order can differ in the last bits (2.314 + 2.608 + 2.608 is
+7.53 or 7.530000000000001), and a move of exactly the threshold, such as 20.000%, must not flag
+in one run and not in the next. The margin is far below any meaningful change.
+"""
+
+
+def above(value: Column, threshold) -> Column:
+    """``value > threshold`` beyond float rounding noise (see :data:`TIE_MARGIN`)."""
+    t = lit_or_col(threshold)
+    return value > t + F.abs(t) * F.lit(TIE_MARGIN)
+
+
 def exceeds(value: Column, threshold) -> Column:
-    """``|value| > threshold``, strictly; a NULL value compares as false."""
-    return F.coalesce(F.abs(value) > lit_or_col(threshold), F.lit(False))
+    """``|value| > threshold``, strictly and beyond rounding noise; a NULL value compares as false."""
+    return F.coalesce(above(F.abs(value), threshold), F.lit(False))
 
 
 def decoded(c: Column) -> Column:

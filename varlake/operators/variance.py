@@ -20,7 +20,7 @@ from varlake.functions.columns import (
     Measure,
     delta_thresholds,
 )
-from varlake.functions.expr import any_of, exceeds, lit_or_col, ratio
+from varlake.functions.expr import above, any_of, exceeds, lit_or_col, ratio
 
 RATIO_PREFIX = "ratio_"
 
@@ -209,6 +209,24 @@ def flag_counts(flags: DataFrame, by: tuple[str, ...], measures: tuple[Measure,
     )
 
 
+def flag_streaks(flagged: DataFrame, key: tuple[str, ...], position: str, measures: tuple[Measure, ...] = MEASURES) -> DataFrame:
+    """Maximal runs of consecutive positions at which each ``key`` was flagged.
+
+    ``flagged`` holds at most one flagged row per key and position (a comparison's place in its
+    region's date sequence). Position minus the row's number within its key is constant along a run
+    of consecutive positions, so it names the run. The window and the aggregation share one
+    shuffle on the key, and a key holds at most one row per comparison, so no window is large.
+    """
+    order = Window.partitionBy(*key).orderBy(position)
+    runs = flagged.withColumn("_run", F.col(position) - F.row_number().over(order))
+    return runs.groupBy(*key, "_run").agg(
+        F.min("baseline_date").alias("first_baseline_date"),
+        F.max("compare_date").alias("last_compare_date"),
+        F.count(F.lit(1)).alias("comparisons"),
+        *[F.count(F.when(F.col(m.flag), 1)).alias(f"{m.short}_flags") for m in measures],
+    ).drop("_run")
+
+
 def threshold_sweep(flags: DataFrame, pct_thresholds, measures: tuple[Measure, ...] = MEASURES) -> DataFrame:
     """How many paired keys each ratio threshold would flag, in one pass over the pairs.
 
@@ -220,7 +238,7 @@ def threshold_sweep(flags: DataFrame, pct_thresholds, measures: tuple[Measure, .
     largest = F.greatest(*[F.abs(F.col(RATIO_PREFIX + m.stem)) for m in measures])
     counts = []
     for i, p in enumerate(pct_thresholds):
-        over = F.coalesce(largest > F.lit(float(p)), F.lit(False))
+        over = F.coalesce(above(largest, float(p)), F.lit(False))
         counts.append(F.count(F.when(by_delta | over, 1)).alias(f"f{i}"))
         counts.append(F.count(F.when(~by_delta & over, 1)).alias(f"r{i}"))
     summary = flags.agg(F.count(F.lit(1)).alias("keys_paired"), *counts)

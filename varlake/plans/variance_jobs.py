@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varlake.functions.columns import KEYS, MEASURES, RAW, SEC
+from varlake.functions.expr import any_null
 from varlake.operators import compare, variance
 from varlake.operators.pairing import SIDE, filter_snapshot, pair_snapshots, snapshot_pairs, snapshot_sums
 from varlake.plans.params import (
@@ -147,37 +148,74 @@ def variance_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance.threshold_sweep(variance.with_delta_flags(changes, DAILY.thresholds), SWEEP_THRESHOLDS)
 
 
-def variance_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every region and stored date after its first: paired and flagged keys against the
-    region's previous stored date."""
-    metrics = metrics_table(spark, data_dir)
+def consecutive_dates(metrics: DataFrame) -> DataFrame:
+    """Each region's stored dates with the previous and next stored date and the date's 1-based
+    position in the region; one row per region and date, so small next to the metrics."""
     dates = metrics.select("region", "eod_date").distinct()
     order = Window.partitionBy("region").orderBy("eod_date")
-    neighbours = dates.select(
+    return dates.select(
         "region",
         "eod_date",
         F.lag("eod_date").over(order).alias("_prev"),
         F.lead("eod_date").over(order).alias("_next"),
+        F.row_number().over(order).alias("_position"),
     )
-    rows = metrics.join(broadcast_if_small(neighbours), ["region", "eod_date"])
-    # Each row is the compare side of its own date's comparison and the baseline side of the next.
+
+
+def daily_flags(metrics: DataFrame, c: Comparison = DAILY) -> DataFrame:
+    """Flags of every paired key in every comparison of a region's stored date with its previous
+    stored date, with ``baseline_date``, ``compare_date`` and ``_position`` (the compare date's
+    position among the region's dates).
+
+    Every metric row is read once and belongs to two comparisons: the compare side of its own
+    date's and the baseline side of the next date's. Both are summed in one aggregation.
+    """
+    rows = metrics.join(broadcast_if_small(consecutive_dates(metrics)), ["region", "eod_date"])
     as_compare = F.when(
         F.col("_prev").isNotNull(),
-        F.struct(F.col("_prev").alias("baseline_date"), F.col("eod_date").alias("compare_date"), F.lit("compare").alias(SIDE)),
+        F.struct(
+            F.col("_prev").alias("baseline_date"),
+            F.col("eod_date").alias("compare_date"),
+            F.col("_position"),
+            F.lit("compare").alias(SIDE),
+        ),
     )
     as_baseline = F.when(
         F.col("_next").isNotNull(),
-        F.struct(F.col("eod_date").alias("baseline_date"), F.col("_next").alias("compare_date"), F.lit("baseline").alias(SIDE)),
+        F.struct(
+            F.col("eod_date").alias("baseline_date"),
+            F.col("_next").alias("compare_date"),
+            (F.col("_position") + 1).alias("_position"),
+            F.lit("baseline").alias(SIDE),
+        ),
     )
     tagged = rows.select(
         "region", *KEYS, *(m.column for m in MEASURES), F.inline(F.filter(F.array(as_compare, as_baseline), lambda s: s.isNotNull()))
     )
-    pairs = pair_snapshots(tagged, by=("baseline_date", "compare_date"))
-    flags = variance.with_flags(pairs, DAILY.pct_threshold, DAILY.thresholds)
+    pairs = pair_snapshots(tagged, by=("baseline_date", "compare_date", "_position"))
+    return variance.with_flags(pairs, c.pct_threshold, c.thresholds)
+
+
+def variance_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every region and stored date after its first: paired and flagged keys against the
+    region's previous stored date."""
+    flags = daily_flags(metrics_table(spark, data_dir))
     counts = variance.flag_counts(flags, ("region", "baseline_date", "compare_date"))
     return counts.select("region", "baseline_date", "compare_date", "keys_paired", "keys_flagged", "raw_flags", "cpu_flags", "sec_flags")
 
 
+def variance_flag_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive daily comparisons in which a workload key stayed flagged.
+
+    One row per region, key and maximal run: the run's first baseline date, its last compare
+    date, how many comparisons it spans and how many of them flagged each measure. A key that moves
+    every day shows as one long run, a one-day blip as a run of one. Keys with a NULL part never
+    pair, so they have no runs.
+    """
+    flagged = daily_flags(metrics_table(spark, data_dir)).where(F.col(variance.ANY_FLAG) & ~any_null(KEYS))
+    return variance.flag_streaks(flagged, ("region", *KEYS), "_position")
+
+
 # -- report requests ---------------------------------------------------------------------------
 
 

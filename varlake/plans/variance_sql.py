@@ -3,6 +3,9 @@
 Each constant states what one job returns, written the plain way: aggregate each date, then
 full-outer-join the two aggregates. Tests run it over the same tables, registered as views under
 their table names, and compare the rows with the Spark job's.
+
+Threshold tests read ``abs(x) > t + abs(t) * 1e-12``: a move of exactly the threshold does not
+flag even when float sums of the same rows land a few bits above it.
 """
 
 from __future__ import annotations
@@ -58,9 +61,9 @@ d AS (
   FROM pairs),
 f AS (
   SELECT *,
-         COALESCE(abs(r_raw) > {pct}, false) OR abs(delta_raw_hours) > {raw} AS raw_var_flag,
-         COALESCE(abs(r_cpu) > {pct}, false) OR abs(delta_model_cpu_hours) > {cpu} AS cpu_var_flag,
-         COALESCE(abs(r_sec) > {pct}, false) OR abs(delta_security_thousands) > {sec} AS sec_var_flag
+         COALESCE(abs(r_raw) > {pct} + abs({pct}) * 1e-12, false) OR abs(delta_raw_hours) > {raw} + abs({raw}) * 1e-12 AS raw_var_flag,
+         COALESCE(abs(r_cpu) > {pct} + abs({pct}) * 1e-12, false) OR abs(delta_model_cpu_hours) > {cpu} + abs({cpu}) * 1e-12 AS cpu_var_flag,
+         COALESCE(abs(r_sec) > {pct} + abs({pct}) * 1e-12, false) OR abs(delta_security_thousands) > {sec} + abs({sec}) * 1e-12 AS sec_var_flag
   FROM d),
 flagged AS (
   SELECT region, parameter_group, instance_name, model_name,
@@ -167,40 +170,48 @@ FROM f GROUP BY region"""
 
 def _sweep_row(p: str) -> str:
     return f"""SELECT {p}::DOUBLE AS pct_threshold, COUNT(*) AS keys_paired,
-       COUNT(*) FILTER (WHERE by_delta OR COALESCE(abs(r_raw) > {p}, false) OR COALESCE(abs(r_cpu) > {p}, false)
-                               OR COALESCE(abs(r_sec) > {p}, false)) AS keys_flagged,
-       COUNT(*) FILTER (WHERE NOT by_delta AND (COALESCE(abs(r_raw) > {p}, false) OR COALESCE(abs(r_cpu) > {p}, false)
-                               OR COALESCE(abs(r_sec) > {p}, false))) AS flagged_by_ratio_only
+       COUNT(*) FILTER (WHERE by_delta OR COALESCE(abs(r_raw) > {p} + abs({p}) * 1e-12, false) OR COALESCE(abs(r_cpu) > {p} + abs({p}) * 1e-12, false)
+                               OR COALESCE(abs(r_sec) > {p} + abs({p}) * 1e-12, false)) AS keys_flagged,
+       COUNT(*) FILTER (WHERE NOT by_delta AND (COALESCE(abs(r_raw) > {p} + abs({p}) * 1e-12, false) OR COALESCE(abs(r_cpu) > {p} + abs({p}) * 1e-12, false)
+                               OR COALESCE(abs(r_sec) > {p} + abs({p}) * 1e-12, false))) AS flagged_by_ratio_only
 FROM dd"""
 
 
 THRESHOLD_SWEEP_SQL = f"""WITH {_DAILY}, {_flags()},
-dd AS (SELECT *, abs(delta_raw_hours) > 10 OR abs(delta_model_cpu_hours) > 5
-                 OR abs(delta_security_thousands) > 10 AS by_delta FROM d)
+dd AS (SELECT *, abs(delta_raw_hours) > 10 + abs(10) * 1e-12 OR abs(delta_model_cpu_hours) > 5 + abs(5) * 1e-12
+                 OR abs(delta_security_thousands) > 10 + abs(10) * 1e-12 AS by_delta FROM d)
 """ + "\nUNION ALL\n".join(_sweep_row(p) for p in ("0.05", "0.1", "0.2", "0.5", "1.0", "1.5"))
 
-DAILY_SERIES_SQL = f"""WITH
+_DAILY_STEPS = f"""
 m AS ({_clean_metrics()}),
 dates AS (SELECT DISTINCT region, eod_date FROM m),
 steps AS (SELECT region, lag(eod_date) OVER (PARTITION BY region ORDER BY eod_date) AS baseline_date,
-                 eod_date AS compare_date FROM dates),
-s AS (SELECT region, baseline_date, compare_date FROM steps WHERE baseline_date IS NOT NULL),
-b AS (SELECT s.region, s.baseline_date, s.compare_date, parameter_group, instance_name, model_name,
+                 eod_date AS compare_date, row_number() OVER (PARTITION BY region ORDER BY eod_date) AS pos
+          FROM dates),
+s AS (SELECT region, baseline_date, compare_date, pos FROM steps WHERE baseline_date IS NOT NULL),
+b AS (SELECT s.region, s.baseline_date, s.compare_date, s.pos, parameter_group, instance_name, model_name,
              SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
       FROM s JOIN m ON m.region = s.region AND m.eod_date = s.baseline_date GROUP BY ALL),
-c AS (SELECT s.region, s.baseline_date, s.compare_date, parameter_group, instance_name, model_name,
+c AS (SELECT s.region, s.baseline_date, s.compare_date, s.pos, parameter_group, instance_name, model_name,
              SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
       FROM s JOIN m ON m.region = s.region AND m.eod_date = s.compare_date GROUP BY ALL),
 pairs AS (
   SELECT COALESCE(b.region, c.region) AS region, COALESCE(b.baseline_date, c.baseline_date) AS baseline_date,
-         COALESCE(b.compare_date, c.compare_date) AS compare_date,
+         COALESCE(b.compare_date, c.compare_date) AS compare_date, COALESCE(b.pos, c.pos) AS pos,
+         COALESCE(b.parameter_group, c.parameter_group) AS parameter_group,
+         COALESCE(b.instance_name, c.instance_name) AS instance_name,
+         COALESCE(b.model_name, c.model_name) AS model_name,
          COALESCE(b.raw, 0)::DOUBLE AS base_raw_hours, COALESCE(c.raw, 0)::DOUBLE AS comp_raw_hours,
          COALESCE(b.cpu, 0)::DOUBLE AS base_model_cpu_hours, COALESCE(c.cpu, 0)::DOUBLE AS comp_model_cpu_hours,
          COALESCE(b.sec, 0)::DOUBLE AS base_security_thousands, COALESCE(c.sec, 0)::DOUBLE AS comp_security_thousands
   FROM b FULL OUTER JOIN c
     ON b.region = c.region AND b.compare_date = c.compare_date AND b.parameter_group = c.parameter_group
    AND b.instance_name = c.instance_name AND b.model_name = c.model_name),
-{_flags()}
+{_flags()}"""
+"""CTEs up to ``f``: flags of every key in every comparison of a region's stored date with its
+previous stored date; ``pos`` is the compare date's position among the region's dates."""
+
+DAILY_SERIES_SQL = f"""WITH{_DAILY_STEPS}
 SELECT region, baseline_date, compare_date, COUNT(*) AS keys_paired,
        COUNT(*) FILTER (WHERE raw_var_flag OR cpu_var_flag OR sec_var_flag) AS keys_flagged,
        COUNT(*) FILTER (WHERE raw_var_flag) AS raw_flags,
@@ -208,6 +219,21 @@ SELECT region, baseline_date, compare_date, COUNT(*) AS keys_paired,
        COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags
 FROM f GROUP BY region, baseline_date, compare_date"""
 
+FLAG_STREAKS_SQL = f"""WITH{_DAILY_STEPS},
+hits AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY region, parameter_group, instance_name, model_name ORDER BY pos) AS run
+  FROM f
+  WHERE (raw_var_flag OR cpu_var_flag OR sec_var_flag)
+    AND parameter_group IS NOT NULL AND instance_name IS NOT NULL AND model_name IS NOT NULL)
+SELECT region, parameter_group, instance_name, model_name,
+       MIN(baseline_date) AS first_baseline_date, MAX(compare_date) AS last_compare_date,
+       COUNT(*) AS comparisons,
+       COUNT(*) FILTER (WHERE raw_var_flag) AS raw_flags,
+       COUNT(*) FILTER (WHERE cpu_var_flag) AS cpu_flags,
+       COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags
+FROM hits GROUP BY region, parameter_group, instance_name, model_name, run"""
+
+
 def _request_side(side: str, date_column: str) -> str:
     return f"""
 SELECT r.request_id, '{side}' AS side, m.region, m.eod_date, m.parameter_group, m.instance_name, m.model_name,
@@ -255,9 +281,9 @@ d AS (
   FROM pairs p JOIN run_requests r USING (request_id)),
 f AS (
   SELECT *,
-         COALESCE(abs(r_raw) > pct, false) OR abs(delta_raw_hours) > t_raw AS raw_var_flag,
-         COALESCE(abs(r_cpu) > pct, false) OR abs(delta_model_cpu_hours) > t_cpu AS cpu_var_flag,
-         COALESCE(abs(r_sec) > pct, false) OR abs(delta_security_thousands) > t_sec AS sec_var_flag
+         COALESCE(abs(r_raw) > pct + abs(pct) * 1e-12, false) OR abs(delta_raw_hours) > t_raw + abs(t_raw) * 1e-12 AS raw_var_flag,
+         COALESCE(abs(r_cpu) > pct + abs(pct) * 1e-12, false) OR abs(delta_model_cpu_hours) > t_cpu + abs(t_cpu) * 1e-12 AS cpu_var_flag,
+         COALESCE(abs(r_sec) > pct + abs(pct) * 1e-12, false) OR abs(delta_security_thousands) > t_sec + abs(t_sec) * 1e-12 AS sec_var_flag
   FROM d)
 SELECT request_id, region, parameter_group, instance_name, model_name,
        base_raw_hours, comp_raw_hours, base_model_cpu_hours, comp_model_cpu_hours,
