@@ -22,7 +22,7 @@ from varlake.plans.params import (
     SWEEP_THRESHOLDS,
     Comparison,
 )
-from varlake.sources.tables import broadcast_if_small, read_table
+from varlake.sources.tables import broadcast_if_small, read_table, small_side
 
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def daily_flags(metrics: DataFrame, c: Comparison = DAILY) -> DataFrame:
     Every metric row is read once and belongs to two comparisons: the compare side of its own
     date's and the baseline side of the next date's. Both are summed in one aggregation.
     """
-    rows = metrics.join(broadcast_if_small(consecutive_dates(metrics)), ["region", "eod_date"])
+    rows = metrics.join(small_side(consecutive_dates(metrics), "region-dates"), ["region", "eod_date"])
     as_compare = F.when(
         F.col("_prev").isNotNull(),
         F.struct(

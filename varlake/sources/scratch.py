@@ -12,6 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``, or the folder given to
     ``SparkContext.setCheckpointDir``); an error if neither is set."""

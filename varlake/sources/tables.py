@@ -28,3 +28,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_side(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A lookup side derived from a large table (dates per region, first runs per table-date),
+    computed once, then broadcast if it has at most ``max_rows`` rows.
+
+    The side is written under the shared checkpoint folder and read back, so the size check and
+    the join read the written rows instead of each recomputing the side from the large table, and
+    a retry after a lost executor restarts from them. Without a checkpoint folder the side is
+    left as a plan and computed for the check and again for the join.
+    """
+    from varlake.sources.scratch import has_checkpoint_root, materialize
+
+    spark = df.sparkSession
+    if has_checkpoint_root(spark):
+        df = materialize(spark, df, name)
+    return broadcast_if_small(df, max_rows)
