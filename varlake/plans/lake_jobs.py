@@ -238,7 +238,11 @@ def filter_sql_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals of lake amounts and quantities per account and region."""
+    """Daily totals of lake amounts and quantities per account and region.
+
+    An account holding a large share of all rows stays one group: counts and sums are combined
+    within each map task before the shuffle, so the hot account sends one partial row per task.
+    """
     records = records_table(spark, data_dir)
     return records.groupBy("account_code", "region", "eod_date").agg(
         F.count(F.lit(1)).alias("rows"),
