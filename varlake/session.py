@@ -30,7 +30,8 @@ def session(
     ``**{"spark.some.key": "value"}``.
 
     The cluster's ``spark.checkpoint.dir`` wins; ``checkpoint_dir`` (a shared folder) is used only
-    where the cluster names none. With neither, jobs that cut lineage raise an error.
+    where the cluster names none. With neither, jobs that cut lineage raise an error on a cluster
+    and use a temporary folder of their own in local mode.
     """
     builder = SparkSession.builder.appName(app_name)
     for key, value in {**RECOMMENDED, **extra}.items():
