@@ -20,6 +20,7 @@ CASES = [
     (variance_jobs.variance_daily_series, variance_sql.DAILY_SERIES_SQL),
     (variance_jobs.variance_flag_streaks, variance_sql.FLAG_STREAKS_SQL),
     (variance_jobs.variance_flag_counts, variance_sql.FLAG_COUNTS_SQL),
+    (variance_jobs.variance_owner_summary, variance_sql.OWNER_SUMMARY_SQL),
     (variance_jobs.variance_threshold_sweep, variance_sql.THRESHOLD_SWEEP_SQL),
     (variance_jobs.variance_deltas, variance_sql.SNAPSHOT_DELTAS_SQL),
     (variance_jobs.variance_ratios, variance_sql.SNAPSHOT_RATIOS_SQL),

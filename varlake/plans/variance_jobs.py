@@ -141,6 +141,25 @@ def variance_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def variance_owner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged keys of the standard comparison routed to the teams that own their parameter groups.
+
+    One row per business line and owning team: flagged keys, distinct groups, keys flagged per
+    measure and the summed change of each measure. Groups are matched by exact text; a flagged key
+    whose group is not in the catalogue (a case or white-space variant, or NULL) lands in the row
+    with NULL business line and team, so every flagged key is counted once.
+    """
+    flagged = comparison_flagged(metrics_table(spark, data_dir))
+    owners = read_table(spark, data_dir, "parameter_groups").select("parameter_group", "business_line", "owner_team")
+    routed = flagged.join(broadcast_if_small(owners), "parameter_group", "left")
+    return routed.groupBy("business_line", "owner_team").agg(
+        F.count(F.lit(1)).alias("flagged_keys"),
+        F.countDistinct("parameter_group").alias("groups"),
+        *[F.count(F.when(F.col(m.flag), 1)).alias(f"{m.short}_flags") for m in MEASURES],
+        *[F.sum(m.delta).alias(m.delta) for m in MEASURES],
+    )
+
+
 def variance_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys flagged at each candidate ratio threshold, and how many by ratio alone."""
     pairs = comparison_pairs(metrics_table(spark, data_dir))

@@ -80,6 +80,16 @@ _ALL = _pairs("TRUE", "2025-10-01", "2025-10-08")
 
 FLAGGED_VARIANCES_SQL = f"WITH {_DAILY}, {_flags()} SELECT * FROM flagged"
 
+OWNER_SUMMARY_SQL = f"""WITH {_DAILY}, {_flags()}
+SELECT g.business_line, g.owner_team, COUNT(*) AS flagged_keys, COUNT(DISTINCT f.parameter_group) AS groups,
+       COUNT(*) FILTER (WHERE raw_var_flag) AS raw_flags,
+       COUNT(*) FILTER (WHERE cpu_var_flag) AS cpu_flags,
+       COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags,
+       SUM(delta_raw_hours) AS delta_raw_hours, SUM(delta_model_cpu_hours) AS delta_model_cpu_hours,
+       SUM(delta_security_thousands) AS delta_security_thousands
+FROM flagged f LEFT JOIN parameter_groups g ON f.parameter_group = g.parameter_group
+GROUP BY g.business_line, g.owner_team"""
+
 FLAGGED_VARIANCES_ALL_REGIONS_SQL = f"WITH {_ALL}, {_flags()} SELECT * FROM flagged"
 
 _AS_OF = _pairs("region = 'nam'", "2025-10-01", "2025-10-08", "loaded_at <= TIMESTAMP '2025-10-09 06:00:00'")
