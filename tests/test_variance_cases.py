@@ -7,6 +7,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from varlake.operators import compare, variance
 from varlake.operators.pairing import snapshot_pairs
@@ -148,3 +149,18 @@ def test_same_date_compares_nothing_away(metrics):
     assert variance.flagged_variances(pairs.where("parameter_group is not null")).count() == 0
     # a NULL-part key never pairs, even with itself: one row per side
     assert len([r for r in rows if r.parameter_group is None]) == 2
+
+
+def test_scores_equal_but_for_rounding_noise_rank_by_name(spark):
+    # three totals that are 300 in exact arithmetic, as float sums in different orders give them
+    scores = spark.createDataFrame(
+        [("c", 300.0), ("a", 299.99999999999994), ("b", 300.00000000000006), ("d", 299.5)],
+        "parameter_group string, total_weighted_abs double",
+    )
+    assert [r.parameter_group for r in variance.top_groups(scores, 3).collect()] == ["a", "b", "c"]
+    per = variance.top_groups_per(scores.withColumn("request_id", F.lit(1)), ("request_id",), F.lit(4))
+    assert [r.parameter_group for r in per.orderBy("rank").collect()] == ["a", "b", "c", "d"]
+    models = spark.createDataFrame(
+        [("m2", 100.0), ("m1", 99.99999999999999), ("m3", None)], "model_name string, pct_model_cpu_hours double"
+    )
+    assert [r.model_name for r in variance.top_models(models, 3).collect()] == ["m1", "m2", "m3"]

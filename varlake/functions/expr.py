@@ -59,6 +59,16 @@ def above(value: Column, threshold) -> Column:
     return value > t + F.abs(t) * F.lit(TIE_MARGIN)
 
 
+RANK_DECIMALS = 9
+"""Decimal places a score keeps when ranked: scores equal but for float rounding noise tie, and
+the tie falls to the name, whatever order their rows were added in."""
+
+
+def rank_score(c: Column) -> Column:
+    """``c`` rounded to :data:`RANK_DECIMALS` places, for ordering only."""
+    return F.round(c, RANK_DECIMALS)
+
+
 def exceeds(value: Column, threshold) -> Column:
     """``|value| > threshold``, strictly and beyond rounding noise; a NULL value compares as false."""
     return F.coalesce(above(F.abs(value), threshold), F.lit(False))

@@ -20,7 +20,7 @@ from varlake.functions.columns import (
     Measure,
     delta_thresholds,
 )
-from varlake.functions.expr import above, any_of, exceeds, lit_or_col, ratio
+from varlake.functions.expr import above, any_of, exceeds, lit_or_col, rank_score, ratio
 
 RATIO_PREFIX = "ratio_"
 
@@ -128,14 +128,15 @@ def top_groups_per(scores: DataFrame, by: tuple[str, ...], k: Column) -> DataFra
 
     The ranking window holds one ``by`` group's parameter groups, a bounded set.
     """
-    order = Window.partitionBy(*by).orderBy(F.desc("total_weighted_abs"), F.asc("parameter_group"))
+    order = Window.partitionBy(*by).orderBy(rank_score(F.col("total_weighted_abs")).desc(), F.asc("parameter_group"))
     ranked = scores.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k)
 
 
 def top_groups(scores: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` groups with the largest total weighted change, ties by group name ascending."""
-    return top_k(scores, [F.desc("total_weighted_abs"), F.asc("parameter_group")], k)
+    """The ``k`` groups with the largest total weighted change, ties (to nine decimals) by group
+    name ascending."""
+    return top_k(scores, [rank_score(F.col("total_weighted_abs")).desc(), F.asc("parameter_group")], k)
 
 
 def model_cpu(flagged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -157,13 +158,13 @@ def model_cpu(flagged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def top_models_per(models: DataFrame, by: tuple[str, ...], k: Column) -> DataFrame:
     """Per ``by`` group, its ``k`` models with the largest absolute mean CPU percent (undefined
     last, ties by name), with a 1-based ``rank``."""
-    order = Window.partitionBy(*by).orderBy(F.desc_nulls_last("pct_model_cpu_hours"), F.asc("model_name"))
+    order = Window.partitionBy(*by).orderBy(rank_score(F.col("pct_model_cpu_hours")).desc_nulls_last(), F.asc("model_name"))
     return models.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
 def top_models(models: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` models with the largest absolute mean CPU percent, undefined last, ties by name."""
-    return top_k(models, [F.desc_nulls_last("pct_model_cpu_hours"), F.asc("model_name")], k)
+    return top_k(models, [rank_score(F.col("pct_model_cpu_hours")).desc_nulls_last(), F.asc("model_name")], k)
 
 
 def signed_series(top: DataFrame, pct_threshold=DEFAULT_PCT_THRESHOLD, measures: tuple[Measure, ...] = MEASURES):

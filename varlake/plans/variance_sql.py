@@ -5,7 +5,8 @@ full-outer-join the two aggregates. Tests run it over the same tables, registere
 their table names, and compare the rows with the Spark job's.
 
 Threshold tests read ``abs(x) > t + abs(t) * 1e-12``: a move of exactly the threshold does not
-flag even when float sums of the same rows land a few bits above it.
+flag even when float sums of the same rows land a few bits above it. Rankings order by the
+score rounded to nine decimals, so scores equal but for rounding noise fall to the name.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ scored AS (
   SELECT *, COALESCE(abs(weighted_pct_raw), 0) + COALESCE(abs(weighted_pct_cpu), 0)
             + COALESCE(abs(weighted_pct_sec), 0) AS total_weighted_abs FROM scores),
 top AS (
-  SELECT *, CAST(row_number() OVER (ORDER BY total_weighted_abs DESC, parameter_group) AS INTEGER) AS rank
+  SELECT *, CAST(row_number() OVER (ORDER BY round(total_weighted_abs, 9) DESC, parameter_group) AS INTEGER) AS rank
   FROM scored QUALIFY rank <= 5)"""
 
 GROUP_SCORES_SQL = f"WITH {_DAILY}, {_flags()}, {_SCORES} SELECT * FROM scored"
@@ -146,7 +147,7 @@ models AS (
 MODEL_CPU_SQL = f"WITH {_DAILY}, {_flags()}, {_MODELS} SELECT * FROM models"
 
 TOP_MODELS_SQL = f"""WITH {_DAILY}, {_flags()}, {_MODELS}
-SELECT *, CAST(row_number() OVER (ORDER BY pct_model_cpu_hours DESC NULLS LAST, model_name) AS INTEGER) AS rank
+SELECT *, CAST(row_number() OVER (ORDER BY round(pct_model_cpu_hours, 9) DESC NULLS LAST, model_name) AS INTEGER) AS rank
 FROM models QUALIFY rank <= 5"""
 
 SIGNED_SERIES_SQL = f"""WITH {_DAILY}, {_flags()}, {_SCORES},
@@ -372,7 +373,7 @@ scored AS (
   SELECT *, COALESCE(abs(weighted_pct_raw), 0) + COALESCE(abs(weighted_pct_cpu), 0)
             + COALESCE(abs(weighted_pct_sec), 0) AS total_weighted_abs FROM scores),
 ranked AS (
-  SELECT s.*, CAST(row_number() OVER (PARTITION BY s.request_id ORDER BY total_weighted_abs DESC, parameter_group)
+  SELECT s.*, CAST(row_number() OVER (PARTITION BY s.request_id ORDER BY round(total_weighted_abs, 9) DESC, parameter_group)
               AS INTEGER) AS rank, r.top_k
   FROM scored s JOIN run_requests r USING (request_id))
 SELECT request_id, parameter_group, weighted_pct_raw, weighted_pct_cpu, weighted_pct_sec, total_weighted_abs, rank
@@ -384,7 +385,7 @@ models AS (
          abs(SUM(delta_model_cpu_hours)) AS delta_model_cpu_hours
   FROM flagged WHERE model_name IS NOT NULL GROUP BY request_id, model_name),
 ranked AS (
-  SELECT m.*, CAST(row_number() OVER (PARTITION BY m.request_id ORDER BY pct_model_cpu_hours DESC NULLS LAST, model_name)
+  SELECT m.*, CAST(row_number() OVER (PARTITION BY m.request_id ORDER BY round(pct_model_cpu_hours, 9) DESC NULLS LAST, model_name)
               AS INTEGER) AS rank, r.top_k
   FROM models m JOIN run_requests r USING (request_id))
 SELECT request_id, model_name, pct_model_cpu_hours, delta_model_cpu_hours, rank FROM ranked WHERE rank <= top_k"""
