@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varlake.llm import bpe, decontamination, near_duplicates, quality_rules, repeated_passages
+from varlake.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    language_model,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    token_files,
+    url_filter,
+)
+from varlake.sources.scratch import scratch_path
 from varlake.sources.tables import read_table
 
 
@@ -49,3 +60,33 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest document of its near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+# The site rules that page URLs are judged by: host, path and verdict.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host and path of every page's URL, the rule that fits it and the verdict."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the corpus as token files and returns each document's place, length and checksum, as read back from them."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    return token_files.with_checksums(token_files.read_token_files(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(docs, held_out)
