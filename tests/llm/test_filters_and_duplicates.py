@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import brute
@@ -135,7 +136,7 @@ def test_passage_removal_shuffles_the_texts_once(documents, rows):
     cut = repeated_passages.remove_repeated_passages(documents(rows))
     cut.collect()
     plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("ReusedExchange") >= 3
+    assert len(re.findall(r"ReusedExchange \[doc#\d+L?, text#", plan)) == 2  # three reads
 
 
 def test_tiles_are_longest_first_and_never_overlap():
