@@ -11,8 +11,10 @@ become one, are encoded again, and the new chunk's joins are checked in turn, un
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -55,13 +57,20 @@ def chunks(text: bytes, mean_words: int = CHUNK_WORDS) -> list[bytes]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+def load_tokenizer(model: str) -> Tokenizer:
+    """A tokenizer from the content of its JSON file, without truncation and padding."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ChunkEncoder:
     """Encodes texts with one tokenizer, reusing the ids of chunks met before."""
 
     def __init__(self, model: str, mean_words: int = CHUNK_WORDS, memory: int = MEMORY_CHARS):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(model)
         self.mean_words, self.memory, self.held = mean_words, memory, 0
         self.ids: dict[bytes, np.ndarray] = {}
         self.joins: dict[tuple[bytes, bytes], bool] = {}
@@ -106,6 +115,12 @@ class ChunkEncoder:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> ChunkEncoder:
+    """The encoder of this Python worker, which goes on from task to task with the chunks it has met."""
+    return ChunkEncoder(model)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` without ``text`` but with its token ``ids`` (array of int) and the text ``decoded``
     from them. ``tokenizer`` is the path of a tokenizer's JSON file.
@@ -117,7 +132,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids:
     schema = T.StructType([docs.schema[c] for c in others] + [T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 rows = batch.slice(part, 256)

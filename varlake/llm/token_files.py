@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
+from varlake.llm.bpe import load_tokenizer
 from varlake.sources.scratch import materialize
 
 STRIPE_BYTES = 64 << 20
 INDEX_STRIDE = 1_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 _SPACES = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 
@@ -40,20 +41,34 @@ class WordEncoder:
     """
 
     def __init__(self, model: str, memory: int = REMEMBERED_WORDS):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.memory, self.ids = memory, {}
+        self.tokenizer = load_tokenizer(model)
+        self.memory = memory
+        self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words that aren't used again go with the next change of tables
+
+    def _learn(self, words: set[str]) -> None:
+        known = words & self.older.keys()
+        self.ids.update((w, self.older[w]) for w in known)
+        new = list(words - known)
+        for k in range(0, len(new), 10_000):  # bounds what the tokenizer's own results take
+            part = new[k : k + 10_000]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.ids.update((w, array("i", e.ids).tobytes()) for w, e in zip(part, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        """The ids of each text as native 32-bit integers."""
         if len(self.ids) > self.memory:
-            self.ids = {}
+            self.ids, self.older = {}, self.ids
         pieces = [_PIECES.findall(t) for t in texts]
-        new = list(set(chain.from_iterable(pieces)).difference(self.ids))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, dtype="<i4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
+        found = [list(map(self.ids.get, p)) for p in pieces]
+        self._learn({w for p, f in zip(pieces, found) if None in f for w, ids in zip(p, f) if ids is None})
+        return [b"".join(map(self.ids.__getitem__, p) if None in f else f) for p, f in zip(pieces, found)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> WordEncoder:
+    """The encoder of this Python worker, which goes on from task to task with the words it has met."""
+    return WordEncoder(model)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -73,7 +88,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start, number = WordEncoder(model), 0, TaskContext.get().partitionId()
+        encoder, start, number = _encoder(model), 0, TaskContext.get().partitionId()
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 rows = batch.slice(part, 256)
