@@ -51,7 +51,7 @@ def test_cuts_in_bad_places_are_repaired(monkeypatch, name):
 def test_shared_passages_fall_into_the_same_chunks():
     rng = random.Random(1)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
-    passage = " ".join(word() for _ in range(2000))
+    passage = " ".join(word() for _ in range(5000))
     first, second = (set(bpe.chunks(f"{' '.join(word() for _ in range(n))} {passage}".encode())) for n in (10, 333))
     assert len(first & second) >= 0.8 * min(len(first), len(second)) > 5
     assert b"".join(bpe.chunks(passage.encode())) == passage.encode()

@@ -2,7 +2,8 @@
 
 Texts are cut into chunks where a rolling hash of the last bytes says so. The cuts depend only on
 the text around them, so a passage that many documents share falls into the same chunks in each.
-Every task keeps the ids of the chunks it has met and encodes only new ones.
+Every Python worker keeps the ids of the chunks it has met and encodes only new ones. Documents that
+open alike, as copies do, are sent to the same task; Spark splits tasks that get too many.
 
 A cut could change the result if the tokenizer looks across it. So each join of two chunks is
 checked: the words on both sides are encoded apart and together. Where that differs the two chunks
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,10 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-CHUNK_WORDS = 64
+CHUNK_WORDS = 256
 """Words in a chunk, on average; a power of two."""
 HASHED_BYTES = 16
 """Bytes before a cut that decide on it."""
+OPENING_CHARS = 100
+"""Characters by which documents are brought together."""
 MEMORY_CHARS = 32_000_000
 """Text of remembered chunks per task, after which it starts afresh."""
 
@@ -72,7 +76,7 @@ class ChunkEncoder:
     def __init__(self, model: str, mean_words: int = CHUNK_WORDS, memory: int = MEMORY_CHARS):
         self.tokenizer = load_tokenizer(model)
         self.mean_words, self.memory, self.held = mean_words, memory, 0
-        self.ids: dict[bytes, np.ndarray] = {}
+        self.ids: dict[bytes, array] = {}
         self.joins: dict[tuple[bytes, bytes], bool] = {}
 
     def _encode(self, texts: list[bytes]) -> list[list[int]]:
@@ -80,16 +84,16 @@ class ChunkEncoder:
 
     def _learn(self, texts: list[list[bytes]]) -> None:
         new = list({c for pieces in texts for c in pieces if c not in self.ids})
-        self.ids.update((c, np.array(ids, dtype=np.int32)) for c, ids in zip(new, self._encode(new)))
+        self.ids.update((c, array("i", ids)) for c, ids in zip(new, self._encode(new)))
         self.held += sum(map(len, new))
 
     def _check(self, texts: list[list[bytes]]) -> list[list[bytes]]:
         """Merges chunks at joins where encoding apart and together differ."""
         sides = [[(_last_word(a), _FIRST_WORD.match(b).group()) for a, b in zip(p, p[1:])] for p in texts]
         new = list({s for pairs in sides for s in pairs if s not in self.joins})
-        apart = self._encode([side for pair in new for side in pair])
-        together = self._encode([a + b for a, b in new])
-        self.joins.update((pair, apart[2 * k] + apart[2 * k + 1] == together[k]) for k, pair in enumerate(new))
+        texts_ = list({x for a, b in new for x in (a, b, a + b)})
+        found = dict(zip(texts_, self._encode(texts_)))
+        self.joins.update(((a, b), found[a] + found[b] == found[a + b]) for a, b in new)
         merged = []
         for pieces, pairs in zip(texts, sides):
             whole = pieces[:1]
@@ -109,7 +113,7 @@ class ChunkEncoder:
         while (merged := self._check(pieces)) != pieces:
             pieces = merged
         self._learn(pieces)
-        return [np.concatenate([self.ids[c] for c in p]) if p else np.zeros(0, dtype=np.int32) for p in pieces]
+        return [np.frombuffer(b"".join([self.ids[c] for c in p]), dtype=np.int32) for p in pieces]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
@@ -136,8 +140,9 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids:
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 rows = batch.slice(part, 256)
-                found = encoder.encode([t.as_py() or b"" for t in rows.column(len(others)).cast(pa.binary())])
+                found = encoder.encode([t.as_py() or b"" for t in rows.column(len(others) + 1).cast(pa.binary())])
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists, pa.array(encoder.decode(found), pa.string())], names=[*others, ids, decoded])
+                yield pa.RecordBatch.from_arrays([*rows.columns[1:-1], lists, pa.array(encoder.decode(found), pa.string())], names=[*others, ids, decoded])
 
-    return docs.select(*[F.col(f"`{c}`") for c in others], F.col(text).cast("string")).mapInArrow(run, schema)
+    rows = docs.select(F.xxhash64(F.substring(text, 1, OPENING_CHARS)).alias("opening"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(others)], F.col(text).cast("string").alias("text"))
+    return rows.hint("rebalance", "opening").mapInArrow(run, schema)
