@@ -85,16 +85,39 @@ def _compare(op: str, a: Column, b: Column) -> Column:
     }[op]
 
 
-def bound_passes(op: str, value, lo: Column | None = None, hi: Column | None = None, kind: Column | None = None) -> Column:
+def _bound(text: Column, dtype: T.DataType, upper: bool = False) -> Column:
+    """A bound in the column's type. A largest time in whole seconds reaches to the end of its second;
+    NaN says nothing about the other values and counts as unknown."""
+    value = text.try_cast(dtype)
+    if upper and isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.when(text.contains("."), value).otherwise(value + F.expr("INTERVAL '0.999999' SECOND"))
+    return F.when(~F.isnan(value), value) if isinstance(dtype, (T.FloatType, T.DoubleType)) else value
+
+
+def _typed_bound_passes(op: str, value, dtype: T.DataType) -> Column:
+    lo, hi = _bound(F.col("statistics_min"), dtype), _bound(F.col("statistics_max"), dtype, upper=True)
+    v = F.lit(str(value)).cast(dtype)
+    only_v = F.coalesce((lo == v) & (hi == v), F.lit(False))
+    tests = {">": hi > v, ">=": hi >= v, "<": lo < v, "<=": lo <= v, "!=": ~only_v}
+    unknown = F.lit(True)
+    return F.coalesce(lo <= v, unknown) & F.coalesce(hi >= v, unknown) if op == "=" else F.coalesce(tests[op], unknown)
+
+
+def bound_passes(
+    op: str, value, lo: Column | None = None, hi: Column | None = None, kind: Column | None = None, dtype: T.DataType | None = None
+) -> Column:
     """Whether a row group whose bounds are ``lo`` / ``hi`` (statistics text) can hold a value
     satisfying ``column <op> value``.
 
     ``>``/``>=`` test the maximum, ``<``/``<=`` the minimum, ``=`` needs ``min <= v <= max`` and
     ``!=`` fails only when both bounds equal ``v``. Each bound is compared in the column's own type;
-    a NULL bound, or one that cannot be read in that type, never rules a row group out.
+    a NULL bound, or one that cannot be read in that type, never rules a row group out. The type is
+    ``dtype`` if given, else what the catalog's type names say.
     """
     if op not in OPERATORS:
         raise ValueError(f"unsupported operator {op!r}; use one of {OPERATORS}")
+    if dtype is not None:
+        return _typed_bound_passes(op, value, dtype)
     lo = F.col("statistics_min") if lo is None else lo
     hi = F.col("statistics_max") if hi is None else hi
     kind = value_kind(F.col("physical_type"), F.col("logical_type")) if kind is None else kind
@@ -134,7 +157,7 @@ def passing_row_groups(catalog: DataFrame, column: str, value, ops=OPERATORS) ->
     return rows.select(F.explode(passing).alias("op"), "file_name", "row_group").distinct()
 
 
-def candidate_files(catalog: DataFrame, column: str, value, ops=OPERATORS) -> DataFrame:
+def candidate_files(catalog: DataFrame, column: str, value, ops=OPERATORS, dtype: T.DataType | None = None) -> DataFrame:
     """For each operator, the files an indexed query must read: ``op``, ``file_name``.
 
     A file is a candidate when any of its ``column`` row groups passes, or when the catalog has no
@@ -143,7 +166,7 @@ def candidate_files(catalog: DataFrame, column: str, value, ops=OPERATORS) -> Da
     on_column = F.col("column_name") == F.lit(column)
     per_file = catalog.groupBy("file_name").agg(
         F.max(on_column).alias("_has_column"),
-        *[F.max(on_column & bound_passes(op, value)).alias(f"_p{i}") for i, op in enumerate(ops)],
+        *[F.max(on_column & bound_passes(op, value, dtype=dtype)).alias(f"_p{i}") for i, op in enumerate(ops)],
     )
     chosen = F.filter(
         F.array(*[F.when(F.col(f"_p{i}") | ~F.col("_has_column"), F.lit(op)) for i, op in enumerate(ops)]),
@@ -152,13 +175,13 @@ def candidate_files(catalog: DataFrame, column: str, value, ops=OPERATORS) -> Da
     return per_file.select(F.explode(chosen).alias("op"), "file_name")
 
 
-def chosen_files(catalog: DataFrame, column_filter: tuple | None = None) -> DataFrame:
+def chosen_files(catalog: DataFrame, column_filter: tuple | None = None, dtype: T.DataType | None = None) -> DataFrame:
     """Distinct files of (already partition-filtered) catalog rows that ``column_filter``
     ``(column, op, value)`` cannot rule out; every file when there is no filter."""
     if column_filter is None:
         return catalog.select("file_name").distinct()
     column, op, value = column_filter
-    return candidate_files(catalog, column, value, ops=(op,)).select("file_name")
+    return candidate_files(catalog, column, value, (op,), dtype).select("file_name")
 
 
 def skipping_ratio(catalog: DataFrame, column: str, op: str, value) -> DataFrame:
@@ -273,13 +296,10 @@ def repair_grain(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_files(catalog: DataFrame) -> DataFrame:
-    """One row per catalogued file: its table, region, date and the set of sizes recorded."""
-    return catalog.groupBy("file_name").agg(
-        F.max("table_name").alias("table_name"),
-        F.max("region").alias("region"),
-        F.max("eod_date").alias("eod_date"),
-        F.array_sort(F.collect_set("file_size")).alias("catalog_sizes"),
-    )
+    """One row per catalogued file: table, region and date of its latest row, and the sizes recorded."""
+    latest = F.max(F.struct("last_updated", "table_name", "region", "eod_date"))
+    files = catalog.groupBy("file_name").agg(latest.alias("_row"), F.array_sort(F.collect_set("file_size")).alias("catalog_sizes"))
+    return files.select("file_name", "_row.table_name", "_row.region", "_row.eod_date", "catalog_sizes")
 
 
 def file_states(storage: DataFrame, catalog: DataFrame) -> DataFrame:

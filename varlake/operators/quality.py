@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from varlake.functions.columns import KEYS, MEASURES
 from varlake.functions.expr import any_null
-from varlake.sources.tables import small_side
+from varlake.sources.tables import written_side
 
 NULL_KEY = "null_key"
 NAN_MEASURE = "nan_measure"
@@ -167,7 +167,7 @@ def request_findings(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     A request's region means all regions when NULL or empty. Data presence is checked against the
     distinct (region, date) pairs of the metrics, a table of regions x dates.
     """
-    present = small_side(metrics.select("region", "eod_date").distinct(), "region-dates")
+    present = written_side(metrics.select("region", "eod_date").distinct(), "region-dates")
     req_region = F.col("region")
     named = req_region.isNotNull() & (req_region != F.lit(""))
     r = requests.select("request_id", "region", "baseline_date", "compare_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from varlake.operators import catalog as cat
 from varlake.plans.params import LAKE, LAKE_QUERY, REFRESH_DATE, ROW_PREDICATE, TRACKED_TABLE
 from varlake.sources.listing import data_files, listing_run, stored_data_files, with_table
-from varlake.sources.tables import read_table, small_side
+from varlake.sources.tables import read_table, written_side
 
 
 def listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def catalog_sync_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = data_files(listing_run(listing_table(spark, data_dir)), LAKE.root)
     first = files.groupBy("table_name", "eod_date").agg(F.min("listing_run").alias("synced_run"))
-    synced = files.join(small_side(first, "first-runs"), ["table_name", "eod_date"]).where(
+    synced = files.join(written_side(first, "first-runs"), ["table_name", "eod_date"]).where(
         F.col("listing_run") == F.col("synced_run")
     )
     return synced.select("table_name", "region", "eod_date", "file_name", "file_size", "synced_run")
@@ -258,7 +258,7 @@ def lake_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     first_file = files.groupBy("file_name").agg(F.min("listing_run").alias("first_run"))
     first_pair = files.groupBy("table_name", "eod_date").agg(F.min("listing_run").alias("pair_first_run"))
     stored = storage(spark, data_dir).join(first_file, "file_name")
-    late = stored.join(small_side(first_pair, "first-runs"), ["table_name", "eod_date"]).where(
+    late = stored.join(written_side(first_pair, "first-runs"), ["table_name", "eod_date"]).where(
         F.col("first_run") > F.col("pair_first_run")
     )
     return late.select("table_name", "region", "eod_date", "file_name", "first_run", "pair_first_run")

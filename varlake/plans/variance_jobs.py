@@ -22,7 +22,7 @@ from varlake.plans.params import (
     SWEEP_THRESHOLDS,
     Comparison,
 )
-from varlake.sources.tables import broadcast_if_small, read_table, small_side
+from varlake.sources.tables import read_table, written_side
 
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def variance_report_all_regions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def variance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily comparison as it stood at a load-time cutoff: later-loaded rows are ignored."""
-    metrics = metrics_table(spark, data_dir).where(F.col("loaded_at") <= F.lit(AS_OF_CUTOFF))
+    metrics = metrics_table(spark, data_dir).where(F.col("loaded_at") <= F.lit(str(AS_OF_CUTOFF)).cast("timestamp_ntz"))
     return comparison_flagged(metrics)
 
 
@@ -151,7 +151,7 @@ def variance_owner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flagged = comparison_flagged(metrics_table(spark, data_dir))
     owners = read_table(spark, data_dir, "parameter_groups").select("parameter_group", "business_line", "owner_team")
-    routed = flagged.join(broadcast_if_small(owners), "parameter_group", "left")
+    routed = flagged.join(owners, "parameter_group", "left")
     return routed.groupBy("business_line", "owner_team").agg(
         F.count(F.lit(1)).alias("flagged_keys"),
         F.countDistinct("parameter_group").alias("groups"),
@@ -189,7 +189,7 @@ def daily_flags(metrics: DataFrame, c: Comparison = DAILY) -> DataFrame:
     Every metric row is read once and belongs to two comparisons: the compare side of its own
     date's and the baseline side of the next date's. Both are summed in one aggregation.
     """
-    rows = metrics.join(small_side(consecutive_dates(metrics), "region-dates"), ["region", "eod_date"])
+    rows = metrics.join(written_side(consecutive_dates(metrics), "region-dates"), ["region", "eod_date"])
     as_compare = F.when(
         F.col("_prev").isNotNull(),
         F.struct(
@@ -247,19 +247,14 @@ def request_sides(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", F.col("region").alias("_request_region"), F.inline(sides))
 
 
-def rows_of_requests(metrics: DataFrame, requests: DataFrame, max_dates: int = 10_000) -> DataFrame:
+def rows_of_requests(metrics: DataFrame, requests: DataFrame) -> DataFrame:
     """Metric rows selected by each request side: the side's date, and the request's region
     unless that is NULL or empty (all regions).
 
-    The request sides are broadcast after a size check. When the requests name at most
-    ``max_dates`` distinct dates, those dates are also applied to the metrics as a literal list,
-    which prunes a date-partitioned metrics tree to the requested snapshots before the join.
+    Requests join on the date. While they are small Spark broadcasts them and, over a date-partitioned
+    metrics tree, reads only the requested snapshots.
     """
     sides = request_sides(requests)
-    dates = [r[0] for r in sides.select("_side_date").distinct().limit(max_dates + 1).collect()]
-    if len(dates) <= max_dates:
-        metrics = metrics.where(F.col("eod_date").isin(*[d for d in dates if d is not None]))
-    sides = broadcast_if_small(sides)
     region = F.col("_request_region")
     cond = (metrics["eod_date"] == sides["_side_date"]) & (
         region.isNull() | (region == F.lit("")) | (metrics["region"] == region)
@@ -283,7 +278,7 @@ def requests_flagged(metrics: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("pct_threshold").alias("_pct"),
         *[F.coalesce(F.col(f"{m.short}_delta_threshold"), F.lit(m.default_delta)).alias(f"_t_{m.short}") for m in MEASURES],
     )
-    pairs = pairs.join(broadcast_if_small(limits), "request_id")
+    pairs = pairs.join(limits, "request_id")
     flags = variance.with_flags(pairs, F.col("_pct"), {m.short: F.col(f"_t_{m.short}") for m in MEASURES})
     return variance.flagged_table(flags, extra=("request_id",))
 
@@ -306,7 +301,7 @@ def request_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "run_requests")
     flagged = requests_flagged(metrics_table(spark, data_dir), requests)
     scores = variance.group_scores(flagged, by=("request_id",))
-    scores = scores.join(broadcast_if_small(requests.select("request_id", "top_k")), "request_id")
+    scores = scores.join(requests.select("request_id", "top_k"), "request_id")
     top = variance.top_groups_per(scores, ("request_id",), F.col("top_k"))
     return top.select(
         "request_id", "parameter_group", *(m.weighted for m in MEASURES), "total_weighted_abs", "rank"
@@ -319,7 +314,7 @@ def request_top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "run_requests")
     flagged = requests_flagged(metrics_table(spark, data_dir), requests)
     models = variance.model_cpu(flagged, by=("request_id",))
-    models = models.join(broadcast_if_small(requests.select("request_id", "top_k")), "request_id")
+    models = models.join(requests.select("request_id", "top_k"), "request_id")
     top = variance.top_models_per(models, ("request_id",), F.col("top_k"))
     return top.select("request_id", "model_name", "pct_model_cpu_hours", "delta_model_cpu_hours", "rank")
 
@@ -359,7 +354,7 @@ def filter_group_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric rows whose parameter group is on the standard watch list, unchanged."""
     metrics = metrics_table(spark, data_dir)
     groups = compare.watchlist_groups(read_table(spark, data_dir, "parameter_groups"), MONTHLY_GROUPS.watchlist)
-    return metrics.join(broadcast_if_small(groups), "parameter_group", "left_semi").select(*metrics.columns)
+    return metrics.join(groups, "parameter_group", "left_semi").select(*metrics.columns)
 
 
 def two_date_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +362,7 @@ def two_date_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     sorted by group."""
     g = MONTHLY_GROUPS
     groups = compare.watchlist_groups(read_table(spark, data_dir, "parameter_groups"), g.watchlist)
-    metrics = metrics_table(spark, data_dir).join(broadcast_if_small(groups), "parameter_group", "left_semi")
+    metrics = metrics_table(spark, data_dir).join(groups, "parameter_group", "left_semi")
     paired = compare.paired_group_sums(metrics, g.baseline_date, g.compare_date, g.region)
     return compare.side_by_side(paired).orderBy(F.asc_nulls_last("parameter_group"))
 

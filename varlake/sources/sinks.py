@@ -10,24 +10,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SPREAD = 8
-"""Tasks (and so files) per output partition when writing a partitioned table."""
+# Fields come back as they were: white space kept, quotes doubled, line breaks inside quotes. Only an
+# empty text comes back as NULL.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...], spread: int = SPREAD, dynamic: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...], dynamic: bool = False) -> None:
     """Writes ``df`` as Parquet partitioned by ``columns``, replacing earlier output.
 
-    Rows are shuffled on the partition columns plus a salt derived from the row itself, so each
-    output partition gets at most ``spread`` files and a partition holding a large share of the
-    rows is still written by ``spread`` tasks. The salt is a hash of the row, so a retried task
-    sees the same rows. With ``dynamic`` only the partitions present in ``df`` are replaced.
+    Rows of an output partition are brought together, so small partitions are one file each; Spark
+    splits those that are large by their measured size, over as many tasks as they need. With
+    ``dynamic`` only the partitions present in ``df`` are replaced.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-    spread_out = df.repartition(*columns, salt)
-    writer = spread_out.write.mode("overwrite")
+    writer = df.hint("rebalance", *columns).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(path)
@@ -53,12 +50,12 @@ WRITTEN_SCHEMA = T.StructType(
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes ``df`` as CSV with a header, replacing earlier output at ``path``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Reads a CSV folder written by :func:`write_csv` (typed when ``schema`` is given)."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -1,9 +1,8 @@
-"""Readers for the named Parquet tables of a data folder and a size-checked broadcast helper."""
+"""Readers for the named Parquet tables of a data folder, and lookup sides written once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,33 +14,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-BROADCAST_MAX_ROWS = 100_000
-"""Largest row count of a lookup side that is broadcast rather than shuffled."""
+def written_side(df: DataFrame, name: str) -> DataFrame:
+    """A lookup side derived from a large table (dates per region, first runs per table-date), written
+    under the shared checkpoint folder and read back.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap for a large side; a
-    side above the bound is left to a shuffle join (and to adaptive execution, which can still
-    broadcast it when its measured size is small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def small_side(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A lookup side derived from a large table (dates per region, first runs per table-date),
-    computed once, then broadcast if it has at most ``max_rows`` rows.
-
-    The side is written under the shared checkpoint folder and read back, so the size check and
-    the join read the written rows instead of each recomputing the side from the large table, and
-    a retry after a lost executor restarts from them. Without a checkpoint folder the side is
-    left as a plan and computed for the check and again for the join.
+    The large table is read for it once, and a retry after a lost executor restarts from the written
+    rows. Their size is known when the join is planned, so Spark broadcasts them if they are small and
+    shuffles otherwise. Without a checkpoint folder the side stays a plan.
     """
     from varlake.sources.scratch import has_checkpoint_root, materialize
 
-    spark = df.sparkSession
-    if has_checkpoint_root(spark):
-        df = materialize(spark, df, name)
-    return broadcast_if_small(df, max_rows)
+    return materialize(df.sparkSession, df, name) if has_checkpoint_root(df.sparkSession) else df
