@@ -43,7 +43,6 @@ CASES = [
     (variance_jobs.filter_snapshot_rows, variance_sql.SNAPSHOT_ROWS_SQL),
     (variance_jobs.filter_group_list, variance_sql.WATCHLIST_ROWS_SQL),
     (sql_jobs.scan_named_view, metrics_sql.DAILY_TOTALS_SQL),
-    (sql_jobs.sort_results, variance_sql.GROUP_COMPARISON_ALL_SQL),
     (metrics_jobs.scan_path_partitions, metrics_sql.PATH_PARTITIONS_SQL),
     (metrics_jobs.metrics_validate, metrics_sql.VALIDATION_COUNTS_SQL),
     (metrics_jobs.metrics_late_rows, metrics_sql.LATE_ROWS_SQL),

@@ -16,18 +16,15 @@ from varlake.sources.tables import read_table
 
 def metrics_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks the metric rows: writes the quarantined rows with their reasons (to a fresh folder of
-    the shared checkpoint folder; the clean rows stay available as ``check_metrics(...).clean``)
-    and returns the problems counted per region, date and reason, read from the written quarantine.
-
-    The input is grouped once (on every column, to find exact repeats); only failing rows are
-    written, so the job never stores a second copy of the whole table.
+    the shared checkpoint folder), passes the clean rows on as a table beside them, and returns the
+    problems counted per region, date and reason, read from the written quarantine.
     """
     from varlake.sources.scratch import scratch_path
 
     check = quality.check_metrics(metrics_table(spark, data_dir))
-    path = scratch_path(spark, "quarantine")
-    quality.write_check(check, path)
-    return quality.quarantine_counts(spark.read.parquet(path))
+    path = scratch_path(spark, "checked-metrics")
+    quality.write_check(check, f"{path}/quarantine", f"{path}/clean")
+    return quality.quarantine_counts(spark.read.parquet(f"{path}/quarantine"))
 
 
 def metrics_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +33,17 @@ def metrics_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Findings of stored report requests that should not run as they are."""
-    return quality.request_findings(read_table(spark, data_dir, "run_requests"), metrics_table(spark, data_dir))
+    """Findings of stored report requests that should not run as they are.
+
+    Findings and runnable requests are written apart, as two tables of a fresh folder of the shared
+    checkpoint folder; the findings are returned."""
+    from varlake.sources.scratch import scratch_path
+
+    requests, path = read_table(spark, data_dir, "run_requests"), scratch_path(spark, "checked-requests")
+    quality.request_findings(requests, metrics_table(spark, data_dir)).write.parquet(f"{path}/findings")
+    findings = spark.read.parquet(f"{path}/findings")
+    quality.runnable_requests(requests, findings).write.parquet(f"{path}/runnable")
+    return findings
 
 
 def group_move_history(spark: SparkSession, data_dir: str) -> DataFrame:

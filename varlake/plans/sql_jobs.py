@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varlake.operators.catalog import summary, tracked_dates
+from varlake.plans.params import TRACKED_TABLE
 from varlake.plans.variance_jobs import metrics_table, two_date_compare_all_groups
+from varlake.sources.tables import read_table
 
 
 def run_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
@@ -51,5 +56,16 @@ def sort_rows(df: DataFrame, order: list[tuple[str, str]]) -> DataFrame:
 
 
 def sort_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-groups comparison ordered by group ascending, then region, NULL last."""
-    return sort_rows(two_date_compare_all_groups(spark, data_dir), [("parameter_group", "asc"), ("region", "asc")])
+    """Three result tables in reading order, one after the other: the groups compared (by group), the
+    catalog's partitions (latest date first) and its dates for one table (earliest first); NULL last."""
+    catalog = read_table(spark, data_dir, "file_catalog")
+    tables = {
+        "groups": two_date_compare_all_groups(spark, data_dir).selectExpr("parameter_group", "NULL AS table_name", "region", "NULL AS eod_date"),
+        "partitions": summary(catalog).selectExpr("NULL AS parameter_group", "table_name", "region", "eod_date"),
+        "dates": tracked_dates(catalog, TRACKED_TABLE).selectExpr("NULL AS parameter_group", "NULL AS table_name", "NULL AS region", "eod_date"),
+    }
+    parts = [df.select(F.lit(k).alias("place"), F.lit(name).alias("result"), "*") for k, (name, df) in enumerate(tables.items())]
+    days = F.datediff("eod_date", F.lit("1970-01-01"))
+    together = reduce(DataFrame.union, parts).withColumn("order", F.when(F.col("result") == "partitions", -days).otherwise(days))
+    order = [(c, "asc") for c in ("place", "parameter_group", "order", "table_name", "region")]
+    return sort_rows(together, order).drop("place", "order")

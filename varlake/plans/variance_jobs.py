@@ -244,22 +244,25 @@ def request_sides(requests: DataFrame) -> DataFrame:
         F.struct(F.lit("baseline").alias(SIDE), F.col("baseline_date").alias("_side_date")),
         F.struct(F.lit("compare").alias(SIDE), F.col("compare_date").alias("_side_date")),
     )
-    return requests.select("request_id", F.col("region").alias("_request_region"), F.inline(sides))
+    return requests.select("request_id", F.col("region").alias("_request_region"), F.col("requested_at").alias("_requested_at"), F.inline(sides))
 
 
-def rows_of_requests(metrics: DataFrame, requests: DataFrame) -> DataFrame:
+def rows_of_requests(metrics: DataFrame, requests: DataFrame, as_requested: bool = False) -> DataFrame:
     """Metric rows selected by each request side: the side's date, and the request's region
     unless that is NULL or empty (all regions).
 
     Requests join on the date. While they are small Spark broadcasts them and, over a date-partitioned
-    metrics tree, reads only the requested snapshots.
+    metrics tree, reads only the requested snapshots. ``as_requested`` leaves out rows loaded after
+    the request was made.
     """
     sides = request_sides(requests)
     region = F.col("_request_region")
     cond = (metrics["eod_date"] == sides["_side_date"]) & (
         region.isNull() | (region == F.lit("")) | (metrics["region"] == region)
     )
-    return metrics.join(sides, cond).drop("_side_date", "_request_region")
+    if as_requested:
+        cond = cond & (metrics["loaded_at"] <= sides["_requested_at"])
+    return metrics.join(sides, cond).drop("_side_date", "_request_region", "_requested_at")
 
 
 def join_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,9 +273,9 @@ def join_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("request_id", SIDE, "region", "eod_date", *KEYS, *(m.column for m in MEASURES))
 
 
-def requests_flagged(metrics: DataFrame, requests: DataFrame) -> DataFrame:
+def requests_flagged(metrics: DataFrame, requests: DataFrame, as_requested: bool = False) -> DataFrame:
     """Flagged keys of every request, each with its own region, dates and thresholds."""
-    pairs = pair_snapshots(rows_of_requests(metrics, requests), by=("request_id",))
+    pairs = pair_snapshots(rows_of_requests(metrics, requests, as_requested), by=("request_id",))
     limits = requests.select(
         "request_id",
         F.col("pct_threshold").alias("_pct"),
@@ -295,6 +298,18 @@ def variance_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_request_results(spark, out_dir, flagged.schema)
 
 
+def request_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings that late rows changed: keys each stored request flags now but didn't when it was made
+    (``added``), or the other way round (``dropped``)."""
+    metrics, requests = metrics_table(spark, data_dir), read_table(spark, data_dir, "run_requests")
+    key = ("request_id", "region", *KEYS)
+    now = requests_flagged(metrics, requests).select(*key, F.lit(True).alias("_now"))
+    then = requests_flagged(metrics, requests, as_requested=True).select(*key, F.lit(False).alias("_now"))
+    seen = now.union(then).groupBy(*key).agg(F.bool_or("_now").alias("_now"), F.bool_and("_now").alias("_only_now"))
+    changed = seen.where(F.col("_now") == F.col("_only_now"))
+    return changed.select(*key, F.when(F.col("_now"), "added").otherwise("dropped").alias("change"))
+
+
 def request_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored request's own ``top_k`` parameter groups by total weighted change of their
     flagged keys, ranked within the request."""
@@ -367,6 +382,33 @@ def two_date_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.side_by_side(paired).orderBy(F.asc_nulls_last("parameter_group"))
 
 
+def compare_groups(metrics: DataFrame, region: str | None, baseline_date, compare_date, groups: list[str]) -> DataFrame:
+    """The group comparison for a region (None: all, each on its own), two dates and a list of groups."""
+    listed = metrics.where(F.col("parameter_group").isin(*groups))
+    return compare.side_by_side(compare.paired_group_sums(listed, baseline_date, compare_date, region, by=("region",)), by=("region",))
+
+
+def two_date_compare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group comparison for every stored request's region and dates, and the groups of every watch list.
+
+    Metrics are summed once per region, date and group; requests then join the sums."""
+    lists = read_table(spark, data_dir, "parameter_groups").where("watchlist IS NOT NULL").select("parameter_group", "watchlist")
+    listed = metrics_table(spark, data_dir).join(lists, "parameter_group", "left_semi")
+    sums = written_side(snapshot_sums(listed, keys=("parameter_group",), measures=(RAW, SEC)), "group-sums")
+    sides = request_sides(read_table(spark, data_dir, "run_requests"))
+    anywhere = F.coalesce("_request_region", F.lit("")) == ""
+    chosen = sides.join(sums, (F.col("_side_date") == F.col("eod_date")) & (anywhere | (F.col("_request_region") == F.col("region"))))
+    on = ("request_id", "region", "parameter_group")
+
+    def side(name: str) -> DataFrame:
+        values = [F.col(m.stem).alias(f"{name}_{stem}") for m, stem in compare.COMPARED]
+        return chosen.where(F.col(SIDE) == F.lit(name)).select(*on, *values)
+
+    paired = side("baseline").join(side("compare"), list(on)).join(lists, "parameter_group")
+    compared = compare.side_by_side(paired, by=("request_id", "region", "watchlist"))
+    return compared
+
+
 def two_date_compare_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group comparison for every group of every region, without a watch list."""
     g = MONTHLY_GROUPS
