@@ -92,5 +92,10 @@ def assert_same(df, con, sql: str) -> None:
     assert ok, why
 
 
+def assert_rows(df, expected: list[tuple]) -> None:
+    ok, why = rows_match(spark_rows(df), expected)
+    assert ok, why
+
+
 def multiset(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)

@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, run by DuckDB over the same tables.
+"""Jobs against their reference SQL, run by DuckDB over the same tables.
 
 Runs on the smallest scale and on the table copy with NULLs, repeated rows and repeated keys.
 """
@@ -11,35 +11,9 @@ import support
 from varlake.plans import lake_jobs, lake_sql, metrics_jobs, metrics_sql, sql_jobs, variance_jobs, variance_sql
 
 CASES = [
-    (variance_jobs.variance_flagged, variance_sql.FLAGGED_VARIANCES_SQL),
-    (variance_jobs.variance_report_all_regions, variance_sql.FLAGGED_VARIANCES_ALL_REGIONS_SQL),
-    (variance_jobs.variance_requests_batch, variance_sql.REQUESTS_FLAGGED_SQL),
-    (variance_jobs.request_top_groups, variance_sql.REQUEST_TOP_GROUPS_SQL),
-    (variance_jobs.request_top_models, variance_sql.REQUEST_TOP_MODELS_SQL),
-    (variance_jobs.variance_as_of, variance_sql.FLAGGED_VARIANCES_AS_OF_SQL),
-    (variance_jobs.variance_daily_series, variance_sql.DAILY_SERIES_SQL),
-    (variance_jobs.variance_flag_streaks, variance_sql.FLAG_STREAKS_SQL),
-    (variance_jobs.variance_flag_counts, variance_sql.FLAG_COUNTS_SQL),
-    (variance_jobs.variance_owner_summary, variance_sql.OWNER_SUMMARY_SQL),
-    (variance_jobs.variance_threshold_sweep, variance_sql.THRESHOLD_SWEEP_SQL),
-    (variance_jobs.variance_deltas, variance_sql.SNAPSHOT_DELTAS_SQL),
-    (variance_jobs.variance_ratios, variance_sql.SNAPSHOT_RATIOS_SQL),
-    (variance_jobs.variance_flags, variance_sql.SNAPSHOT_FLAGS_SQL),
-    (variance_jobs.variance_group_score, variance_sql.GROUP_SCORES_SQL),
-    (variance_jobs.join_snapshots_full, variance_sql.PAIRED_SNAPSHOTS_SQL),
-    (variance_jobs.join_snapshots_inner, variance_sql.GROUP_PAIRS_SQL),
     (variance_jobs.join_run_parameters, variance_sql.REQUEST_ROWS_SQL),
     (variance_jobs.agg_snapshot_by_key, variance_sql.SNAPSHOT_SUMS_BY_KEY_SQL),
     (variance_jobs.agg_snapshot_by_group, variance_sql.SNAPSHOT_SUMS_BY_GROUP_SQL),
-    (variance_jobs.agg_weighted_pct, variance_sql.RAW_WEIGHTED_PCT_SQL),
-    (variance_jobs.agg_model_cpu, variance_sql.MODEL_CPU_SQL),
-    (variance_jobs.top_groups_weighted, variance_sql.TOP_GROUPS_SQL),
-    (variance_jobs.top_models_cpu, variance_sql.TOP_MODELS_SQL),
-    (variance_jobs.report_signed_series, variance_sql.SIGNED_SERIES_SQL),
-    (variance_jobs.report_stacked_series, variance_sql.STACKED_SERIES_SQL),
-    (variance_jobs.two_date_compare, variance_sql.GROUP_COMPARISON_SQL),
-    (variance_jobs.two_date_compare_all_groups, variance_sql.GROUP_COMPARISON_ALL_SQL),
-    (variance_jobs.compare_pct_change, variance_sql.GROUP_PCT_CHANGE_SQL),
     (variance_jobs.filter_snapshot_rows, variance_sql.SNAPSHOT_ROWS_SQL),
     (variance_jobs.filter_group_list, variance_sql.WATCHLIST_ROWS_SQL),
     (sql_jobs.scan_named_view, metrics_sql.DAILY_TOTALS_SQL),

@@ -6,9 +6,10 @@ import os
 
 import pytest
 import support
+from expected_variance import Metrics, ranked, scores
 
 from varlake.functions.columns import FLAGGED_COLUMNS, METRICS_COLUMNS
-from varlake.plans import report, variance_jobs, variance_sql
+from varlake.plans import report, variance_jobs
 from varlake.plans.params import Comparison
 from varlake.sources.metrics import read_metrics_tree
 from varlake.sources.sinks import read_csv
@@ -51,11 +52,11 @@ def test_report_writes_and_round_trips(spark, metrics, workdir):
     rep, written = report.run_variance_report(spark, root, out)
     by_name = {r.report: (r.rows, r.columns) for r in written.collect()}
     assert by_name[report.FLAGGED] == (rep.flagged.count(), len(FLAGGED_COLUMNS))
-    con = support.duckdb_views(support.data_dir("sf0.001"))
+    flagged = Metrics(support.data_dir("sf0.001")).flagged()
     back = read_csv(spark, os.path.join(out, report.FLAGGED), rep.flagged.schema)
-    support.assert_same(back, con, variance_sql.FLAGGED_VARIANCES_SQL)
+    support.assert_rows(back, [m.row() for m in flagged])
     top = read_csv(spark, os.path.join(out, report.TOP_GROUPS), rep.top_groups.schema)
-    support.assert_same(top, con, variance_sql.TOP_GROUPS_SQL)
+    support.assert_rows(top, ranked(scores(flagged), 4, 5))
     # a rerun replaces the earlier output
     report.run_variance_report(spark, root, out)
     assert read_csv(spark, os.path.join(out, report.FLAGGED)).count() == rep.flagged.count()

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import support
+from expected_variance import Metrics
 from pyspark.sql import functions as F
 
-from varlake.plans import variance_jobs, variance_sql
+from varlake.plans import variance_jobs
 from varlake.streaming import jobs
 
 
@@ -51,7 +52,7 @@ def test_flags_stream_equals_batch(spark, workdir):
     data = support.data_dir("odd")
     metrics = variance_jobs.metrics_table(spark, data).withColumn("_day", F.to_date("loaded_at"))
     output = run_twice(spark, metrics, "_day", jobs.start_variance_flags, workdir)
-    support.assert_same(jobs.read_variance_flags(spark, output), support.duckdb_views(data), variance_sql.FLAGGED_VARIANCES_SQL)
+    support.assert_rows(jobs.read_variance_flags(spark, output), [m.row() for m in Metrics(data).flagged()])
 
 
 def test_listing_history_stream(spark, workdir):

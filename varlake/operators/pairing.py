@@ -67,7 +67,7 @@ def pair_snapshots(
 
     ``tagged`` holds metric rows with a ``side`` column (see :func:`tag_sides`). Returns one row per
     paired key with ``base_*`` and ``comp_*`` sums (NaN counted as NULL; a missing side or an
-    all-NULL sum is 0) and ``baseline_rows`` / ``compare_rows``, the number of input rows behind
+    all-NULL sum is 0) and ``baseline_rows`` / ``compare_rows``, the number of ``tagged`` rows behind
     each side (0 when the key is absent on that date). With ``keep_unpaired_side`` the output keeps
     ``_unpaired_side``, the side of a key with a NULL part (NULL for complete keys), which with the
     key identifies a row.
@@ -91,6 +91,16 @@ def pair_snapshots(
     return grouped.select(*by, "region", *keys, *extra, *filled, "baseline_rows", "compare_rows")
 
 
+def key_sums(metrics: DataFrame) -> DataFrame:
+    """``metrics`` with the rows of one region, date and key added up, under the same column names.
+
+    Pairs made of these equal those made of the rows. Where a date takes part in several comparisons,
+    only the sums are repeated.
+    """
+    sums = [F.sum(measure_value(metrics, m.column)).alias(m.column) for m in MEASURES]
+    return metrics.groupBy("region", "eod_date", *KEYS).agg(*sums)
+
+
 def snapshot_pairs(
     metrics: DataFrame,
     baseline_date,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from varlake.functions.columns import KEYS, MEASURES, RAW, SEC
 from varlake.functions.expr import any_null
 from varlake.operators import compare, variance
-from varlake.operators.pairing import SIDE, filter_snapshot, pair_snapshots, snapshot_pairs, snapshot_sums
+from varlake.operators.pairing import SIDE, filter_snapshot, key_sums, pair_snapshots, snapshot_pairs, snapshot_sums
 from varlake.plans.params import (
     ALL_REGIONS,
     AS_OF_CUTOFF,
@@ -186,10 +186,10 @@ def daily_flags(metrics: DataFrame, c: Comparison = DAILY) -> DataFrame:
     stored date, with ``baseline_date``, ``compare_date`` and ``_position`` (the compare date's
     position among the region's dates).
 
-    Every metric row is read once and belongs to two comparisons: the compare side of its own
-    date's and the baseline side of the next date's. Both are summed in one aggregation.
+    Every date belongs to two comparisons: the compare side of its own and the baseline side of the
+    next date's. Rows are summed once per date and key, and the sums take part in both.
     """
-    rows = metrics.join(written_side(consecutive_dates(metrics), "region-dates"), ["region", "eod_date"])
+    rows = key_sums(metrics).join(written_side(consecutive_dates(metrics), "region-dates"), ["region", "eod_date"])
     as_compare = F.when(
         F.col("_prev").isNotNull(),
         F.struct(
@@ -274,7 +274,14 @@ def join_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_flagged(metrics: DataFrame, requests: DataFrame, as_requested: bool = False) -> DataFrame:
-    """Flagged keys of every request, each with its own region, dates and thresholds."""
+    """Flagged keys of every request, each with its own region, dates and thresholds.
+
+    Requested snapshots are summed once, however many requests name them. With ``as_requested`` each
+    request sees other rows, so it adds up its own.
+    """
+    if not as_requested:
+        dates = request_sides(requests).select(F.col("_side_date").alias("eod_date"))
+        metrics = key_sums(metrics.join(dates, "eod_date", "left_semi"))
     pairs = pair_snapshots(rows_of_requests(metrics, requests, as_requested), by=("request_id",))
     limits = requests.select(
         "request_id",

@@ -1,248 +1,18 @@
-"""Reference SQL (DuckDB dialect) for the variance and comparison jobs.
+"""Reference SQL (DuckDB dialect) for jobs that select or add up metric rows.
 
-Each constant states what one job returns, written the plain way: aggregate each date, then
-full-outer-join the two aggregates. Tests run it over the same tables, registered as views under
-their table names, and compare the rows with the Spark job's.
-
-Threshold tests read ``abs(x) > t + abs(t) * 1e-12``: a move of exactly the threshold does not
-flag even when float sums of the same rows land a few bits above it. Rankings order by the
-score rounded to nine decimals, so scores equal but for rounding noise fall to the name.
+Tests run each statement over the same tables, registered as views under their table names, and
+compare the rows with the Spark job's.
 """
 
 from __future__ import annotations
 
 
-def _clean_metrics(where: str = "TRUE") -> str:
-    """Metric rows with NaN measures turned into NULL."""
-    return f"""
+_CLEAN_METRICS = """
   SELECT region, eod_date, parameter_group, instance_name, model_name,
          CASE WHEN isnan(calc_node_raw_hours) THEN NULL ELSE calc_node_raw_hours END AS raw,
          CASE WHEN isnan(model_cpu_hours) THEN NULL ELSE model_cpu_hours END AS cpu,
-         CASE WHEN isnan(security_count_thousands) THEN NULL ELSE security_count_thousands END AS sec,
-         loaded_at
-  FROM batch_metrics WHERE {where}"""
-
-
-def _pairs(region_filter: str, baseline: str, compare: str, extra_where: str = "TRUE") -> str:
-    """CTEs ``m``, ``b``, ``c`` and ``pairs``: zero-filled sums of both dates per region and key."""
-    return f"""
-m AS ({_clean_metrics(f"({region_filter}) AND ({extra_where})")}),
-b AS (SELECT region, parameter_group, instance_name, model_name, SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
-      FROM m WHERE eod_date = DATE '{baseline}' GROUP BY ALL),
-c AS (SELECT region, parameter_group, instance_name, model_name, SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
-      FROM m WHERE eod_date = DATE '{compare}' GROUP BY ALL),
-pairs AS (
-  SELECT COALESCE(b.region, c.region) AS region,
-         COALESCE(b.parameter_group, c.parameter_group) AS parameter_group,
-         COALESCE(b.instance_name, c.instance_name) AS instance_name,
-         COALESCE(b.model_name, c.model_name) AS model_name,
-         COALESCE(b.raw, 0)::DOUBLE AS base_raw_hours, COALESCE(c.raw, 0)::DOUBLE AS comp_raw_hours,
-         COALESCE(b.cpu, 0)::DOUBLE AS base_model_cpu_hours, COALESCE(c.cpu, 0)::DOUBLE AS comp_model_cpu_hours,
-         COALESCE(b.sec, 0)::DOUBLE AS base_security_thousands, COALESCE(c.sec, 0)::DOUBLE AS comp_security_thousands,
-         b.region IS NULL AS is_new, c.region IS NULL AS is_vanished
-  FROM b FULL OUTER JOIN c
-    ON b.region = c.region AND b.parameter_group = c.parameter_group
-   AND b.instance_name = c.instance_name AND b.model_name = c.model_name
-)"""
-
-
-def _flags(pct: str = "0.2", raw: str = "10", cpu: str = "5", sec: str = "10") -> str:
-    """CTEs ``d`` (deltas and ratios) and ``f`` (flags) over ``pairs``."""
-    return f"""
-d AS (
-  SELECT *,
-         comp_raw_hours - base_raw_hours AS delta_raw_hours,
-         comp_model_cpu_hours - base_model_cpu_hours AS delta_model_cpu_hours,
-         comp_security_thousands - base_security_thousands AS delta_security_thousands,
-         CASE WHEN base_raw_hours = 0 THEN NULL ELSE (comp_raw_hours - base_raw_hours) / base_raw_hours END AS r_raw,
-         CASE WHEN base_model_cpu_hours = 0 THEN NULL
-              ELSE (comp_model_cpu_hours - base_model_cpu_hours) / base_model_cpu_hours END AS r_cpu,
-         CASE WHEN base_security_thousands = 0 THEN NULL
-              ELSE (comp_security_thousands - base_security_thousands) / base_security_thousands END AS r_sec
-  FROM pairs),
-f AS (
-  SELECT *,
-         COALESCE(abs(r_raw) > {pct} + abs({pct}) * 1e-12, false) OR abs(delta_raw_hours) > {raw} + abs({raw}) * 1e-12 AS raw_var_flag,
-         COALESCE(abs(r_cpu) > {pct} + abs({pct}) * 1e-12, false) OR abs(delta_model_cpu_hours) > {cpu} + abs({cpu}) * 1e-12 AS cpu_var_flag,
-         COALESCE(abs(r_sec) > {pct} + abs({pct}) * 1e-12, false) OR abs(delta_security_thousands) > {sec} + abs({sec}) * 1e-12 AS sec_var_flag
-  FROM d),
-flagged AS (
-  SELECT region, parameter_group, instance_name, model_name,
-         base_raw_hours, comp_raw_hours, base_model_cpu_hours, comp_model_cpu_hours,
-         base_security_thousands, comp_security_thousands,
-         delta_raw_hours, delta_model_cpu_hours, delta_security_thousands,
-         r_raw * 100 AS pct_raw_hours, r_cpu * 100 AS pct_model_cpu_hours, r_sec * 100 AS pct_security_thousands,
-         raw_var_flag, cpu_var_flag, sec_var_flag, true AS any_metric_flag
-  FROM f WHERE raw_var_flag OR cpu_var_flag OR sec_var_flag)"""
-
-
-_DAILY = _pairs("region = 'nam'", "2025-10-01", "2025-10-08")
-_ALL = _pairs("TRUE", "2025-10-01", "2025-10-08")
-
-FLAGGED_VARIANCES_SQL = f"WITH {_DAILY}, {_flags()} SELECT * FROM flagged"
-
-OWNER_SUMMARY_SQL = f"""WITH {_DAILY}, {_flags()}
-SELECT g.business_line, g.owner_team, COUNT(*) AS flagged_keys, COUNT(DISTINCT f.parameter_group) AS groups,
-       COUNT(*) FILTER (WHERE raw_var_flag) AS raw_flags,
-       COUNT(*) FILTER (WHERE cpu_var_flag) AS cpu_flags,
-       COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags,
-       SUM(delta_raw_hours) AS delta_raw_hours, SUM(delta_model_cpu_hours) AS delta_model_cpu_hours,
-       SUM(delta_security_thousands) AS delta_security_thousands
-FROM flagged f LEFT JOIN parameter_groups g ON f.parameter_group = g.parameter_group
-GROUP BY g.business_line, g.owner_team"""
-
-FLAGGED_VARIANCES_ALL_REGIONS_SQL = f"WITH {_ALL}, {_flags()} SELECT * FROM flagged"
-
-_AS_OF = _pairs("region = 'nam'", "2025-10-01", "2025-10-08", "loaded_at <= TIMESTAMP '2025-10-09 06:00:00'")
-FLAGGED_VARIANCES_AS_OF_SQL = f"WITH {_AS_OF}, {_flags()} SELECT * FROM flagged"
-
-PAIRED_SNAPSHOTS_SQL = f"""WITH {_DAILY}
-SELECT region, parameter_group, instance_name, model_name, base_raw_hours, comp_raw_hours,
-       base_model_cpu_hours, comp_model_cpu_hours, base_security_thousands, comp_security_thousands
-FROM pairs"""
-
-SNAPSHOT_DELTAS_SQL = f"""WITH {_DAILY}, {_flags()}
-SELECT region, parameter_group, instance_name, model_name,
-       delta_raw_hours, delta_model_cpu_hours, delta_security_thousands FROM d"""
-
-SNAPSHOT_RATIOS_SQL = f"""WITH {_DAILY}, {_flags()}
-SELECT region, parameter_group, instance_name, model_name,
-       r_raw AS pct_raw_hours, r_cpu AS pct_model_cpu_hours, r_sec AS pct_security_thousands FROM d"""
-
-SNAPSHOT_FLAGS_SQL = f"""WITH {_DAILY}, {_flags()}
-SELECT region, parameter_group, instance_name, model_name, raw_var_flag, cpu_var_flag, sec_var_flag,
-       raw_var_flag OR cpu_var_flag OR sec_var_flag AS any_metric_flag FROM f"""
-
-_SCORES = """
-scores AS (
-  SELECT parameter_group,
-         CASE WHEN SUM(base_raw_hours) = 0 THEN NULL ELSE SUM(delta_raw_hours) * 100 / SUM(base_raw_hours) END AS weighted_pct_raw,
-         CASE WHEN SUM(base_model_cpu_hours) = 0 THEN NULL
-              ELSE SUM(delta_model_cpu_hours) * 100 / SUM(base_model_cpu_hours) END AS weighted_pct_cpu,
-         CASE WHEN SUM(base_security_thousands) = 0 THEN NULL
-              ELSE SUM(delta_security_thousands) * 100 / SUM(base_security_thousands) END AS weighted_pct_sec
-  FROM flagged WHERE parameter_group IS NOT NULL GROUP BY parameter_group),
-scored AS (
-  SELECT *, COALESCE(abs(weighted_pct_raw), 0) + COALESCE(abs(weighted_pct_cpu), 0)
-            + COALESCE(abs(weighted_pct_sec), 0) AS total_weighted_abs FROM scores),
-top AS (
-  SELECT *, CAST(row_number() OVER (ORDER BY round(total_weighted_abs, 9) DESC, parameter_group) AS INTEGER) AS rank
-  FROM scored QUALIFY rank <= 5)"""
-
-GROUP_SCORES_SQL = f"WITH {_DAILY}, {_flags()}, {_SCORES} SELECT * FROM scored"
-
-TOP_GROUPS_SQL = f"WITH {_DAILY}, {_flags()}, {_SCORES} SELECT * FROM top"
-
-RAW_WEIGHTED_PCT_SQL = f"""WITH {_DAILY}, {_flags()}
-SELECT parameter_group, SUM(base_raw_hours) AS sum_base, SUM(delta_raw_hours) AS sum_delta,
-       CASE WHEN SUM(base_raw_hours) = 0 THEN NULL ELSE SUM(delta_raw_hours) * 100 / SUM(base_raw_hours) END AS weighted_pct
-FROM flagged WHERE parameter_group IS NOT NULL GROUP BY parameter_group"""
-
-_MODELS = """
-models AS (
-  SELECT model_name, abs(AVG(pct_model_cpu_hours)) AS pct_model_cpu_hours,
-         abs(SUM(delta_model_cpu_hours)) AS delta_model_cpu_hours
-  FROM flagged WHERE model_name IS NOT NULL GROUP BY model_name)"""
-
-MODEL_CPU_SQL = f"WITH {_DAILY}, {_flags()}, {_MODELS} SELECT * FROM models"
-
-TOP_MODELS_SQL = f"""WITH {_DAILY}, {_flags()}, {_MODELS}
-SELECT *, CAST(row_number() OVER (ORDER BY round(pct_model_cpu_hours, 9) DESC NULLS LAST, model_name) AS INTEGER) AS rank
-FROM models QUALIFY rank <= 5"""
-
-SIGNED_SERIES_SQL = f"""WITH {_DAILY}, {_flags()}, {_SCORES},
-long AS (
-  SELECT parameter_group, 'RAW' AS measure, weighted_pct_raw AS weighted_pct FROM top
-  UNION ALL SELECT parameter_group, 'CPU', weighted_pct_cpu FROM top
-  UNION ALL SELECT parameter_group, 'SEC', weighted_pct_sec FROM top)
-SELECT parameter_group, measure, weighted_pct,
-       CASE WHEN weighted_pct >= 0 THEN 'up' WHEN weighted_pct < 0 THEN 'down' END AS direction,
-       -20.0::DOUBLE AS lower_threshold, 20.0::DOUBLE AS upper_threshold
-FROM long"""
-
-STACKED_SERIES_SQL = f"""WITH {_DAILY}, {_flags()}, {_SCORES}
-SELECT parameter_group, 'RAW' AS measure, COALESCE(abs(weighted_pct_raw), 0) AS abs_weighted_pct, 0.0::DOUBLE AS stack_offset FROM top
-UNION ALL
-SELECT parameter_group, 'CPU', COALESCE(abs(weighted_pct_cpu), 0), COALESCE(abs(weighted_pct_raw), 0) FROM top
-UNION ALL
-SELECT parameter_group, 'SEC', COALESCE(abs(weighted_pct_sec), 0),
-       COALESCE(abs(weighted_pct_raw), 0) + COALESCE(abs(weighted_pct_cpu), 0) FROM top"""
-
-FLAG_COUNTS_SQL = f"""WITH {_ALL}, {_flags()}
-SELECT region, COUNT(*) AS keys_paired,
-       COUNT(*) FILTER (WHERE raw_var_flag OR cpu_var_flag OR sec_var_flag) AS keys_flagged,
-       COUNT(*) FILTER (WHERE raw_var_flag) AS raw_flags,
-       COUNT(*) FILTER (WHERE cpu_var_flag) AS cpu_flags,
-       COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags,
-       COUNT(*) FILTER (WHERE is_new) AS new_keys,
-       COUNT(*) FILTER (WHERE is_vanished) AS vanished_keys
-FROM f GROUP BY region"""
-
-
-def _sweep_row(p: str) -> str:
-    return f"""SELECT {p}::DOUBLE AS pct_threshold, COUNT(*) AS keys_paired,
-       COUNT(*) FILTER (WHERE by_delta OR COALESCE(abs(r_raw) > {p} + abs({p}) * 1e-12, false) OR COALESCE(abs(r_cpu) > {p} + abs({p}) * 1e-12, false)
-                               OR COALESCE(abs(r_sec) > {p} + abs({p}) * 1e-12, false)) AS keys_flagged,
-       COUNT(*) FILTER (WHERE NOT by_delta AND (COALESCE(abs(r_raw) > {p} + abs({p}) * 1e-12, false) OR COALESCE(abs(r_cpu) > {p} + abs({p}) * 1e-12, false)
-                               OR COALESCE(abs(r_sec) > {p} + abs({p}) * 1e-12, false))) AS flagged_by_ratio_only
-FROM dd"""
-
-
-THRESHOLD_SWEEP_SQL = f"""WITH {_DAILY}, {_flags()},
-dd AS (SELECT *, abs(delta_raw_hours) > 10 + abs(10) * 1e-12 OR abs(delta_model_cpu_hours) > 5 + abs(5) * 1e-12
-                 OR abs(delta_security_thousands) > 10 + abs(10) * 1e-12 AS by_delta FROM d)
-""" + "\nUNION ALL\n".join(_sweep_row(p) for p in ("0.05", "0.1", "0.2", "0.5", "1.0", "1.5"))
-
-_DAILY_STEPS = f"""
-m AS ({_clean_metrics()}),
-dates AS (SELECT DISTINCT region, eod_date FROM m),
-steps AS (SELECT region, lag(eod_date) OVER (PARTITION BY region ORDER BY eod_date) AS baseline_date,
-                 eod_date AS compare_date, row_number() OVER (PARTITION BY region ORDER BY eod_date) AS pos
-          FROM dates),
-s AS (SELECT region, baseline_date, compare_date, pos FROM steps WHERE baseline_date IS NOT NULL),
-b AS (SELECT s.region, s.baseline_date, s.compare_date, s.pos, parameter_group, instance_name, model_name,
-             SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
-      FROM s JOIN m ON m.region = s.region AND m.eod_date = s.baseline_date GROUP BY ALL),
-c AS (SELECT s.region, s.baseline_date, s.compare_date, s.pos, parameter_group, instance_name, model_name,
-             SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
-      FROM s JOIN m ON m.region = s.region AND m.eod_date = s.compare_date GROUP BY ALL),
-pairs AS (
-  SELECT COALESCE(b.region, c.region) AS region, COALESCE(b.baseline_date, c.baseline_date) AS baseline_date,
-         COALESCE(b.compare_date, c.compare_date) AS compare_date, COALESCE(b.pos, c.pos) AS pos,
-         COALESCE(b.parameter_group, c.parameter_group) AS parameter_group,
-         COALESCE(b.instance_name, c.instance_name) AS instance_name,
-         COALESCE(b.model_name, c.model_name) AS model_name,
-         COALESCE(b.raw, 0)::DOUBLE AS base_raw_hours, COALESCE(c.raw, 0)::DOUBLE AS comp_raw_hours,
-         COALESCE(b.cpu, 0)::DOUBLE AS base_model_cpu_hours, COALESCE(c.cpu, 0)::DOUBLE AS comp_model_cpu_hours,
-         COALESCE(b.sec, 0)::DOUBLE AS base_security_thousands, COALESCE(c.sec, 0)::DOUBLE AS comp_security_thousands
-  FROM b FULL OUTER JOIN c
-    ON b.region = c.region AND b.compare_date = c.compare_date AND b.parameter_group = c.parameter_group
-   AND b.instance_name = c.instance_name AND b.model_name = c.model_name),
-{_flags()}"""
-"""CTEs up to ``f``: flags of every key in every comparison of a region's stored date with its
-previous stored date; ``pos`` is the compare date's position among the region's dates."""
-
-DAILY_SERIES_SQL = f"""WITH{_DAILY_STEPS}
-SELECT region, baseline_date, compare_date, COUNT(*) AS keys_paired,
-       COUNT(*) FILTER (WHERE raw_var_flag OR cpu_var_flag OR sec_var_flag) AS keys_flagged,
-       COUNT(*) FILTER (WHERE raw_var_flag) AS raw_flags,
-       COUNT(*) FILTER (WHERE cpu_var_flag) AS cpu_flags,
-       COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags
-FROM f GROUP BY region, baseline_date, compare_date"""
-
-FLAG_STREAKS_SQL = f"""WITH{_DAILY_STEPS},
-hits AS (
-  SELECT *, pos - row_number() OVER (PARTITION BY region, parameter_group, instance_name, model_name ORDER BY pos) AS run
-  FROM f
-  WHERE (raw_var_flag OR cpu_var_flag OR sec_var_flag)
-    AND parameter_group IS NOT NULL AND instance_name IS NOT NULL AND model_name IS NOT NULL)
-SELECT region, parameter_group, instance_name, model_name,
-       MIN(baseline_date) AS first_baseline_date, MAX(compare_date) AS last_compare_date,
-       COUNT(*) AS comparisons,
-       COUNT(*) FILTER (WHERE raw_var_flag) AS raw_flags,
-       COUNT(*) FILTER (WHERE cpu_var_flag) AS cpu_flags,
-       COUNT(*) FILTER (WHERE sec_var_flag) AS sec_flags
-FROM hits GROUP BY region, parameter_group, instance_name, model_name, run"""
+         CASE WHEN isnan(security_count_thousands) THEN NULL ELSE security_count_thousands END AS sec
+  FROM batch_metrics"""
 
 
 def _request_side(side: str, date_column: str) -> str:
@@ -255,61 +25,12 @@ JOIN batch_metrics m ON m.eod_date = r.{date_column} AND (r.region IS NULL OR r.
 
 REQUEST_ROWS_SQL = _request_side("baseline", "baseline_date") + "\nUNION ALL" + _request_side("compare", "compare_date")
 
-REQUESTS_FLAGGED_SQL = f"""WITH
-m AS ({_clean_metrics()}),
-b AS (SELECT r.request_id, m.region, parameter_group, instance_name, model_name,
-             SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
-      FROM run_requests r JOIN m ON m.eod_date = r.baseline_date
-       AND (r.region IS NULL OR r.region = '' OR m.region = r.region) GROUP BY ALL),
-c AS (SELECT r.request_id, m.region, parameter_group, instance_name, model_name,
-             SUM(raw) AS raw, SUM(cpu) AS cpu, SUM(sec) AS sec
-      FROM run_requests r JOIN m ON m.eod_date = r.compare_date
-       AND (r.region IS NULL OR r.region = '' OR m.region = r.region) GROUP BY ALL),
-pairs AS (
-  SELECT COALESCE(b.request_id, c.request_id) AS request_id,
-         COALESCE(b.region, c.region) AS region,
-         COALESCE(b.parameter_group, c.parameter_group) AS parameter_group,
-         COALESCE(b.instance_name, c.instance_name) AS instance_name,
-         COALESCE(b.model_name, c.model_name) AS model_name,
-         COALESCE(b.raw, 0)::DOUBLE AS base_raw_hours, COALESCE(c.raw, 0)::DOUBLE AS comp_raw_hours,
-         COALESCE(b.cpu, 0)::DOUBLE AS base_model_cpu_hours, COALESCE(c.cpu, 0)::DOUBLE AS comp_model_cpu_hours,
-         COALESCE(b.sec, 0)::DOUBLE AS base_security_thousands, COALESCE(c.sec, 0)::DOUBLE AS comp_security_thousands
-  FROM b FULL OUTER JOIN c
-    ON b.request_id = c.request_id AND b.region = c.region AND b.parameter_group = c.parameter_group
-   AND b.instance_name = c.instance_name AND b.model_name = c.model_name),
-d AS (
-  SELECT p.*, r.pct_threshold AS pct,
-         COALESCE(r.raw_delta_threshold, 10) AS t_raw, COALESCE(r.cpu_delta_threshold, 5) AS t_cpu,
-         COALESCE(r.sec_delta_threshold, 10) AS t_sec,
-         comp_raw_hours - base_raw_hours AS delta_raw_hours,
-         comp_model_cpu_hours - base_model_cpu_hours AS delta_model_cpu_hours,
-         comp_security_thousands - base_security_thousands AS delta_security_thousands,
-         CASE WHEN base_raw_hours = 0 THEN NULL ELSE (comp_raw_hours - base_raw_hours) / base_raw_hours END AS r_raw,
-         CASE WHEN base_model_cpu_hours = 0 THEN NULL
-              ELSE (comp_model_cpu_hours - base_model_cpu_hours) / base_model_cpu_hours END AS r_cpu,
-         CASE WHEN base_security_thousands = 0 THEN NULL
-              ELSE (comp_security_thousands - base_security_thousands) / base_security_thousands END AS r_sec
-  FROM pairs p JOIN run_requests r USING (request_id)),
-f AS (
-  SELECT *,
-         COALESCE(abs(r_raw) > pct + abs(pct) * 1e-12, false) OR abs(delta_raw_hours) > t_raw + abs(t_raw) * 1e-12 AS raw_var_flag,
-         COALESCE(abs(r_cpu) > pct + abs(pct) * 1e-12, false) OR abs(delta_model_cpu_hours) > t_cpu + abs(t_cpu) * 1e-12 AS cpu_var_flag,
-         COALESCE(abs(r_sec) > pct + abs(pct) * 1e-12, false) OR abs(delta_security_thousands) > t_sec + abs(t_sec) * 1e-12 AS sec_var_flag
-  FROM d)
-SELECT request_id, region, parameter_group, instance_name, model_name,
-       base_raw_hours, comp_raw_hours, base_model_cpu_hours, comp_model_cpu_hours,
-       base_security_thousands, comp_security_thousands,
-       delta_raw_hours, delta_model_cpu_hours, delta_security_thousands,
-       r_raw * 100 AS pct_raw_hours, r_cpu * 100 AS pct_model_cpu_hours, r_sec * 100 AS pct_security_thousands,
-       raw_var_flag, cpu_var_flag, sec_var_flag, true AS any_metric_flag
-FROM f WHERE raw_var_flag OR cpu_var_flag OR sec_var_flag"""
-
-SNAPSHOT_SUMS_BY_KEY_SQL = f"""WITH m AS ({_clean_metrics()})
+SNAPSHOT_SUMS_BY_KEY_SQL = f"""WITH m AS ({_CLEAN_METRICS})
 SELECT region, eod_date, parameter_group, instance_name, model_name,
        SUM(raw) AS raw_hours, SUM(cpu) AS model_cpu_hours, SUM(sec) AS security_thousands, COUNT(*) AS rows
 FROM m GROUP BY ALL"""
 
-SNAPSHOT_SUMS_BY_GROUP_SQL = f"""WITH m AS ({_clean_metrics()})
+SNAPSHOT_SUMS_BY_GROUP_SQL = f"""WITH m AS ({_CLEAN_METRICS})
 SELECT region, eod_date, parameter_group, SUM(raw) AS raw_hours, SUM(sec) AS security_thousands
 FROM m GROUP BY ALL"""
 
@@ -318,74 +39,5 @@ SNAPSHOT_ROWS_SQL = "SELECT * FROM batch_metrics WHERE eod_date = DATE '2025-10-
 WATCHLIST_ROWS_SQL = """SELECT * FROM batch_metrics
 WHERE parameter_group IN (SELECT parameter_group FROM parameter_groups WHERE watchlist = 'daily_core')"""
 
-
-def _group_compare(region_filter: str, by: str, group_filter: str = "TRUE") -> str:
-    sel = f"{by}, " if by else ""
-    join_by = f"b.{by} = c.{by} AND " if by else ""
-    return f"""WITH
-m AS ({_clean_metrics(f"({region_filter}) AND parameter_group IS NOT NULL AND ({group_filter})")}),
-b AS (SELECT {sel}parameter_group, SUM(raw)::DOUBLE AS raw, SUM(sec)::DOUBLE AS sec FROM m
-      WHERE eod_date = DATE '2025-09-11' GROUP BY ALL),
-c AS (SELECT {sel}parameter_group, SUM(raw)::DOUBLE AS raw, SUM(sec)::DOUBLE AS sec FROM m
-      WHERE eod_date = DATE '2025-10-14' GROUP BY ALL),
-j AS (
-  SELECT {"b." + by + ", " if by else ""}b.parameter_group,
-         b.raw AS baseline_raw_hours, c.raw AS compare_raw_hours, c.raw - b.raw AS delta_raw_hours,
-         CASE WHEN b.raw = 0 THEN NULL ELSE 100.0 * (c.raw - b.raw) / b.raw END AS pct_change_raw_hours,
-         b.sec AS baseline_sec, c.sec AS compare_sec, c.sec - b.sec AS delta_sec,
-         CASE WHEN b.sec = 0 THEN NULL ELSE 100.0 * (c.sec - b.sec) / b.sec END AS pct_change_sec
-  FROM b JOIN c ON {join_by}b.parameter_group = c.parameter_group)"""
-
-
-GROUP_COMPARISON_SQL = (
-    _group_compare(
-        "region = 'nam'",
-        "",
-        "parameter_group IN (SELECT parameter_group FROM parameter_groups WHERE watchlist = 'daily_core')",
-    )
-    + "\nSELECT * FROM j ORDER BY parameter_group"
-)
-
-GROUP_COMPARISON_ALL_SQL = _group_compare("TRUE", "region") + "\nSELECT * FROM j"
-
-GROUP_PAIRS_SQL = (
-    _group_compare("region = 'nam'", "")
-    + "\nSELECT parameter_group, baseline_raw_hours, compare_raw_hours, baseline_sec, compare_sec FROM j"
-)
-
-GROUP_PCT_CHANGE_SQL = (
-    _group_compare("region = 'nam'", "") + "\nSELECT parameter_group, pct_change_raw_hours, pct_change_sec FROM j"
-)
-
 METRICS_ROWS_SQL = """SELECT region, eod_date, parameter_group, instance_name, model_name, calc_node_raw_hours,
        model_cpu_hours, security_count_thousands, source_file, loaded_at FROM batch_metrics"""
-
-REQUEST_TOP_GROUPS_SQL = f"""WITH flagged AS ({REQUESTS_FLAGGED_SQL}),
-scores AS (
-  SELECT request_id, parameter_group,
-         CASE WHEN SUM(base_raw_hours) = 0 THEN NULL ELSE SUM(delta_raw_hours) * 100 / SUM(base_raw_hours) END AS weighted_pct_raw,
-         CASE WHEN SUM(base_model_cpu_hours) = 0 THEN NULL
-              ELSE SUM(delta_model_cpu_hours) * 100 / SUM(base_model_cpu_hours) END AS weighted_pct_cpu,
-         CASE WHEN SUM(base_security_thousands) = 0 THEN NULL
-              ELSE SUM(delta_security_thousands) * 100 / SUM(base_security_thousands) END AS weighted_pct_sec
-  FROM flagged WHERE parameter_group IS NOT NULL GROUP BY request_id, parameter_group),
-scored AS (
-  SELECT *, COALESCE(abs(weighted_pct_raw), 0) + COALESCE(abs(weighted_pct_cpu), 0)
-            + COALESCE(abs(weighted_pct_sec), 0) AS total_weighted_abs FROM scores),
-ranked AS (
-  SELECT s.*, CAST(row_number() OVER (PARTITION BY s.request_id ORDER BY round(total_weighted_abs, 9) DESC, parameter_group)
-              AS INTEGER) AS rank, r.top_k
-  FROM scored s JOIN run_requests r USING (request_id))
-SELECT request_id, parameter_group, weighted_pct_raw, weighted_pct_cpu, weighted_pct_sec, total_weighted_abs, rank
-FROM ranked WHERE rank <= top_k"""
-
-REQUEST_TOP_MODELS_SQL = f"""WITH flagged AS ({REQUESTS_FLAGGED_SQL}),
-models AS (
-  SELECT request_id, model_name, abs(AVG(pct_model_cpu_hours)) AS pct_model_cpu_hours,
-         abs(SUM(delta_model_cpu_hours)) AS delta_model_cpu_hours
-  FROM flagged WHERE model_name IS NOT NULL GROUP BY request_id, model_name),
-ranked AS (
-  SELECT m.*, CAST(row_number() OVER (PARTITION BY m.request_id ORDER BY round(pct_model_cpu_hours, 9) DESC NULLS LAST, model_name)
-              AS INTEGER) AS rank, r.top_k
-  FROM models m JOIN run_requests r USING (request_id))
-SELECT request_id, model_name, pct_model_cpu_hours, delta_model_cpu_hours, rank FROM ranked WHERE rank <= top_k"""
