@@ -48,7 +48,7 @@ def held(row):
 def scored(spark, documents):
     texts = ["the cat sat on the mat", "The dog sat", None, "", "the cat\nsaw the unheard of", "dog dog dog", "the cat sat on the hat", "É é"] * 3
     docs = documents([*enumerate(texts), (0, texts[0])])
-    rows = language_model.score_documents(docs.withColumn("word", F.lit(1)), F.col("doc_id") % 5 == 2, context_words=6).collect()
+    rows = language_model.score_documents(docs.withColumn("word", F.lit(1)), F.col("doc_id") % 5 == 2, block_docs=3, part_tokens=20).collect()
     return [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], rows
 
 
@@ -65,16 +65,60 @@ def test_base_scores_match_plain_sums(scored):
     assert all(r.score <= 0 for r in rows)
 
 
-def test_arcs_and_failures_of_every_state_sum_to_one(spark):
-    texts = spark.createDataFrame([("a b a c a b d",), ("b a b",), ("e f g a b",), ("a c",)], "text string")
-    model = language_model.Model(texts, context_words=3)
-    counts = {bytes(r.word): r.n for r in model.counts.collect()}
-    root = {w: model.root(n) for w, n in counts.items()}
-    assert math.isclose(sum(10**p for p in root.values()) + 10**model.unknown, 1)
-    assert len(model.states) == 3
-    for word, (arcs, _) in model.states.items():
-        after = [language_model.walk([word, w], model.states, root, model.unknown) - language_model.walk([word], model.states, root, model.unknown) for w in [*root, b"new"]]
-        assert arcs and math.isclose(sum(10**p for p in after), 1)
+def automaton(texts):
+    """Probability of a word after another, by plain counts of all neighbours in ``texts``, and the words."""
+    pairs = Counter(pair for t in texts for pair in zip(["\n", *t], t))
+    counts, followers = Counter(w for t in texts for w in t), Counter(first for first, _ in pairs)
+    total, once, twice = sum(counts.values()), *(list(counts.values()).count(k) for k in (1, 2))
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+
+    def after(first, second):
+        root = (counts[second] - discount if second in counts else discount * len(counts)) / total
+        if first not in counts:
+            return root
+        return (max(pairs[first, second] - 0.5, 0) + 0.5 * followers[first] * root) / counts[first]
+
+    return after, counts
+
+
+def lower_words(text):
+    return [w.lower() if w.isascii() else w for w in brute.words(text)] + ["\n"]
+
+
+def path_score(after, words):
+    return sum(math.log10(after(*pair)) for pair in zip(["\n", *words], words))
+
+
+def test_scores_use_every_pair_of_neighbours(scored):
+    docs, rows = scored
+    after, _ = automaton([lower_words(text) for k, text in docs if not held(k)])
+    assert Counter((r.doc_id, round(r.score, 6)) for r in rows) == Counter((k, round(path_score(after, lower_words(text)), 6)) for k, text in docs)
+
+
+def test_pairs_of_rare_words_count_in_a_large_vocabulary(documents):
+    # Made-up words: 3000 of them, each always followed by the same other one.
+    texts = [f"left{i} right{i}" for i in range(3000)] * 2
+    docs = documents([*enumerate(texts), (-1, "left7 right7"), (-2, "left7 right8")])
+    rows = language_model.score_documents(docs, F.col("doc_id") < 0, block_docs=700, part_tokens=2000).collect()
+    after, _ = automaton([lower_words(t) for t in texts])
+    found = {r.doc_id: r.score for r in rows}
+    assert len(rows) == len(texts) + 2 and found[-1] > found[-2] + 2
+    for k, text in ((-1, "left7 right7"), (-2, "left7 right8"), (5, texts[5])):
+        assert math.isclose(found[k], path_score(after, lower_words(text)), rel_tol=1e-9)
+
+
+def test_arcs_and_failures_of_every_state_sum_to_one():
+    texts = [[*t.split(), "\n"] for t in ("a b a c a b d", "b a b", "e f g a b", "a c")]
+    pairs = Counter(pair for t in texts for pair in zip(["\n", *t], t))
+    counts = Counter(w for t in texts for w in t)
+    seen = np.array([*counts.values(), 0])  # the last stands for all unknown words
+    weights = language_model.Weights(sum(counts.values()), len(counts), *(list(counts.values()).count(k) for k in (1, 2)))
+    root = weights.root(seen)
+    assert math.isclose(root.sum(), 1)
+    for word, n in counts.items():
+        following = np.array([*(pairs[word, w] for w in counts), 0])
+        arcs = weights.arc(following, np.full(len(seen), n), np.full(len(seen), (following > 0).sum()), root)
+        assert following.any() and math.isclose(arcs.sum(), 1)
 
 
 def test_held_out_texts_are_likelier_than_by_single_words(spark):
