@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import random
@@ -116,6 +117,19 @@ def test_both_arc_versions_become_warc(spark, workdir):
         assert r.record_type == ("revisit" if refers else "response")
 
 
+def test_only_declared_responses_lose_their_headers(spark, workdir):
+    # Made-up contents, all of which begin like an HTTP response.
+    plain, parted = b"HTTP/1.1 explained <p>text", b"HTTP/2 explained\r\n\r\n<p>text"
+    records = {"page:1/": (plain, plain), "page:2/": (parted, parted), "HTTPS://a.example/": (parted, b"<p>text")}
+    (w := __import__("pathlib").Path(workdir, "declared")).mkdir()
+    (w / "1.arc").write_bytes(arc("1", "x", [(f"{uri} 192.0.2.1 19990101 text/html", content) for uri, (content, _) in records.items()]))
+    read = archives.read_arc(spark, str(w))
+    archives.write_warc(read, f"{workdir}/declared-warc")
+    found = archives.read_warc(spark, f"{workdir}/declared-warc").collect()
+    assert {r.uri: bytes(r.payload) for r in found} == {uri: payload for uri, (_, payload) in records.items()}
+    assert {r.uri: r.digest for r in found} == {uri: "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode() for uri, (_, payload) in records.items()}
+
+
 def test_broken_arc_header_is_an_error():
     with pytest.raises(ValueError, match="no ARC record header at byte"):
         list(archives.arc_records(arc("1", "x", [("http://a.example/ with space 192.0.2.1 1997 text/html", b"x")])))

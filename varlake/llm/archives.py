@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -34,6 +35,8 @@ ARC_FIELDS = {
 }
 _RECORD = "uri string, ip string, date string, mime string, record_id string, digest string, payload binary"
 _NAMES = ["uri", "ip", "date", "mime", "record_id", "digest", "payload"]
+_HTTP_URI = "(?i)^https?://"
+_HTTP_TYPE = "application/http"
 
 
 def _unpacked(data: bytes) -> bytes:
@@ -65,9 +68,12 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield dict(zip(fields, line)), content
 
 
-def _payload(content: bytes) -> bytes:
-    """The body of a stored HTTP response, or all of any other content."""
-    return content.partition(b"\r\n\r\n")[2] if content.startswith(b"HTTP/") else content
+def _payload(content: bytes, http: bool) -> bytes:
+    """The body of a stored HTTP response, or all of any other content.
+
+    Only a record declared as ``http`` can hold a response; some of these are without a status line and headers.
+    """
+    return content.partition(b"\r\n\r\n")[2] if http and content.startswith(b"HTTP/") else content
 
 
 def _iso_date(stamp: str) -> str:
@@ -86,7 +92,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
                 rows = []
                 for number, (header, content) in enumerate(arc_records(_unpacked(data.as_py()))):
                     name_ = f"{header['uri']} {header['date']} {number} {name.as_py().rpartition('/')[2]}"
-                    digest = "sha1:" + base64.b32encode(hashlib.sha1(_payload(content)).digest()).decode()
+                    http = bool(re.match(_HTTP_URI, header["uri"])) or header["mime"].lower().startswith(_HTTP_TYPE)
+                    digest = "sha1:" + base64.b32encode(hashlib.sha1(_payload(content, http)).digest()).decode()
                     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name_)}>"
                     rows.append((header["uri"], header["ip"], _iso_date(header["date"]), header["mime"], record_id, digest, content))
                 columns = [pa.array(x, pa.binary() if n == "payload" else pa.string()) for n, x in zip(_NAMES, zip(*rows))]
@@ -109,7 +116,7 @@ def write_warc(records: DataFrame, path: str, prefer: Column | None = None, min_
     it. Ties go to the largest record id.
     """
     spark = records.sparkSession
-    http = F.startswith(F.col("payload"), F.lit(b"HTTP/"))
+    http = F.col("uri").rlike(_HTTP_URI) & F.startswith(F.col("payload"), F.lit(b"HTTP/"))
     ranked = records.withColumn("rank", F.struct((F.col("date") if prefer is None else prefer).alias("first"), "record_id"))
     large = ranked.where(F.octet_length("payload") >= min_revisit)
     keepers = large.groupBy("digest").agg(F.max(F.struct("rank", "uri", "date")).alias("kept"), F.count("*").alias("n")).where("n > 1")
@@ -125,7 +132,7 @@ def write_warc(records: DataFrame, path: str, prefer: Column | None = None, min_
         ("WARC-Profile", only(F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         ("WARC-Refers-To", only(F.col("kept.rank.record_id"))), ("WARC-Refers-To-Target-URI", only(F.col("kept.uri"))),
         ("WARC-Refers-To-Date", only(F.col("kept.date"))),
-        ("Content-Type", F.when(http, "application/http;msgtype=response").otherwise(F.col("mime"))),
+        ("Content-Type", F.when(http, f"{_HTTP_TYPE};msgtype=response").otherwise(F.col("mime"))),
         ("Content-Length", F.octet_length(content).cast("string")),
     )
     lines = joined.select(F.concat(header.cast("binary"), content).cast("string").alias("value"))
@@ -157,7 +164,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             for data in batch.column(0):
                 if records := list(warc_records(_unpacked(data.as_py()))):
                     columns = [pa.array([h.get(f) for h, _ in records], pa.string()) for f in fields]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array([_payload(c) for _, c in records], pa.binary())], names=[*names, "payload"])
+                    payloads = [_payload(c, h.get("content-type", "").lower().startswith(_HTTP_TYPE)) for h, c in records]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(payloads, pa.binary())], names=[*names, "payload"])
 
     schema = ", ".join(f"{n} string" for n in names) + ", payload binary"
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, schema)
