@@ -17,6 +17,7 @@ from varlake.llm import (
     repeated_passages,
     token_files,
     url_filter,
+    whitening,
 )
 from varlake.sources.scratch import scratch_path
 from varlake.sources.tables import read_table
@@ -90,3 +91,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_documents(docs, held_out)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
