@@ -55,3 +55,21 @@ def without_repeats(texts, size=35):
         gone = {i + k for i in range(len(w) - size + 1) if counts[tuple(w[i : i + size])] > 1 for k in range(size)}
         out.append((len(w), [x for i, x in enumerate(w) if i not in gone]))
     return out
+
+
+def similar_groups(texts, size=4, percent=85):
+    """(number of shingles, smallest position reachable over links) of each text."""
+    sets = []
+    for text in texts:
+        w = words("".join(c.lower() if c.isascii() else c for c in text or ""))
+        sets.append({tuple(w[i : i + size]) for i in range(len(w) - size + 1)} if len(w) >= size else {tuple(w)} if w else set())
+    root = list(range(len(texts)))
+    linked = [(i, j) for i in root for j in root[:i] if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
+    changed = True
+    while changed:
+        changed = False
+        for i, j in linked:
+            if root[i] != root[j]:
+                root[i] = root[j] = min(root[i], root[j])
+                changed = True
+    return [(len(s), r) for s, r in zip(sets, root)]

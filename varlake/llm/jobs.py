@@ -15,6 +15,7 @@ from varlake.llm import (
     near_duplicates,
     quality_rules,
     repeated_passages,
+    shingle_join,
     token_files,
     url_filter,
     whitening,
@@ -96,3 +97,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the four leading components of all distinct ones, scaled to unit variance."""
     return whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of shingles of every document and the smallest document of its group of similar ones."""
+    return shingle_join.similar_documents(read_table(spark, data_dir, "documents"))
