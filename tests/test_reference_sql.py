@@ -38,6 +38,7 @@ CASES = [
     (lake_jobs.catalog_sync, lake_sql.UNTRACKED_FILES_SQL),
     (lake_jobs.catalog_sync_rescan, lake_sql.RESCAN_ACTIONS_SQL),
     (lake_jobs.catalog_sync_replay, lake_sql.SYNC_REPLAY_SQL),
+    (lake_jobs.catalog_audit, lake_sql.STATISTICS_AUDIT_SQL),
     (lake_jobs.catalog_summary, lake_sql.CATALOG_SUMMARY_SQL),
     (lake_jobs.catalog_tracked_dates, lake_sql.TRACKED_DATES_SQL),
     (lake_jobs.catalog_file_rows, lake_sql.FILE_ROWS_SQL),

@@ -85,7 +85,7 @@ def _compare(op: str, a: Column, b: Column) -> Column:
     }[op]
 
 
-def _bound(text: Column, dtype: T.DataType, upper: bool = False) -> Column:
+def typed_bound(text: Column, dtype: T.DataType, upper: bool = False) -> Column:
     """A bound in the column's type. A largest time in whole seconds reaches to the end of its second;
     NaN says nothing about the other values and counts as unknown."""
     value = text.try_cast(dtype)
@@ -95,7 +95,7 @@ def _bound(text: Column, dtype: T.DataType, upper: bool = False) -> Column:
 
 
 def _typed_bound_passes(op: str, value, dtype: T.DataType) -> Column:
-    lo, hi = _bound(F.col("statistics_min"), dtype), _bound(F.col("statistics_max"), dtype, upper=True)
+    lo, hi = typed_bound(F.col("statistics_min"), dtype), typed_bound(F.col("statistics_max"), dtype, upper=True)
     v = F.lit(str(value)).cast(dtype)
     only_v = F.coalesce((lo == v) & (hi == v), F.lit(False))
     tests = {">": hi > v, ">=": hi >= v, "<": lo < v, "<=": lo <= v, "!=": ~only_v}
@@ -184,6 +184,26 @@ def chosen_files(catalog: DataFrame, column_filter: tuple | None = None, dtype:
     return candidate_files(catalog, column, value, (op,), dtype).select("file_name")
 
 
+def chosen_row_groups(catalog: DataFrame, column_filter: tuple | None = None, dtype: T.DataType | None = None) -> DataFrame:
+    """Per file that ``column_filter`` ``(column, op, value)`` cannot rule out: ``file_name``, its largest recorded
+    ``file_size``, the ``row_groups`` that can hold matching rows and the number of ``known_groups``.
+
+    A row group without statistics for the column is never ruled out. Without a filter all are chosen.
+    """
+    keep = F.lit(True)
+    if column_filter is not None:
+        column, op, value = column_filter
+        on_column = F.col("column_name") == F.lit(column)
+        keep = F.max(on_column & bound_passes(op, value, dtype=dtype)) | ~F.max(on_column)
+    groups = catalog.groupBy("file_name", "row_group").agg(F.max("file_size").alias("file_size"), keep.alias("keep"))
+    files = groups.groupBy("file_name").agg(
+        F.max("file_size").alias("file_size"),
+        F.sort_array(F.collect_list(F.when(F.col("keep"), F.col("row_group")))).alias("row_groups"),
+        F.count("*").alias("known_groups"),
+    )
+    return files.where(F.size("row_groups") > 0)
+
+
 def skipping_ratio(catalog: DataFrame, column: str, op: str, value) -> DataFrame:
     """Per region and date: files and row groups present, and those a statistics filter keeps."""
     on_column = F.col("column_name") == F.lit(column)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varlake.operators import catalog as cat
-from varlake.plans.params import LAKE, LAKE_QUERY, REFRESH_DATE, ROW_PREDICATE, TRACKED_TABLE
+from varlake.operators.audit import audit_statistics
+from varlake.plans.params import AUDITED_COLUMNS, LAKE, LAKE_QUERY, REFRESH_DATE, ROW_PREDICATE, TRACKED_TABLE
 from varlake.sources.listing import data_files, listing_run, stored_data_files, with_table
 from varlake.sources.tables import read_table, written_side
 
@@ -173,6 +174,12 @@ def catalog_repair_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.repair_grain(catalog_table(spark, data_dir))
 
 
+def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the queried table's files that lie outside the bounds the catalog has for them."""
+    catalog = cat.repair_grain(catalog_table(spark, data_dir)).where(F.col("table_name") == F.lit(LAKE_QUERY.table))
+    return audit_statistics(catalog, records_table(spark, data_dir), AUDITED_COLUMNS)
+
+
 # -- catalog-pruned queries --------------------------------------------------------------------
 
 

@@ -251,3 +251,27 @@ fp AS (SELECT table_name, eod_date, MIN(listing_run) AS pair_first_run FROM stor
 SELECT s.table_name, s.region, s.eod_date, s.file_name, ff.first_run, fp.pair_first_run
 FROM storage s JOIN ff USING (file_name) JOIN fp ON s.table_name = fp.table_name AND s.eod_date = fp.eod_date
 WHERE s.listing_run = 4 AND ff.first_run > fp.pair_first_run"""
+
+
+def _audited(column: str, low: str, high: str) -> str:
+    """Audit of one column; ``low`` and ``high`` read its bounds in its type."""
+    return f"""
+SELECT b.file_name, '{column}' AS column_name, b.catalog_values, COUNT(r.{column}) AS held_values,
+       COUNT(*) FILTER (WHERE r.{column} < b.low OR r.{column} > b.high) AS outside_values
+FROM (SELECT file_name, SUM(num_values)::BIGINT AS catalog_values, CASE WHEN COUNT({low}) = COUNT(*) THEN MIN({low}) END AS low,
+             CASE WHEN COUNT({high}) = COUNT(*) THEN MAX({high}) END AS high
+      FROM clean WHERE column_name = '{column}' GROUP BY file_name) b
+LEFT JOIN lake_records r ON r.file_name = b.file_name GROUP BY ALL"""
+
+
+_NUMBER = ("TRY_CAST(statistics_min AS DECIMAL(38, 2))", "TRY_CAST(statistics_max AS DECIMAL(38, 2))")
+_WHOLE_SECOND = "CASE WHEN statistics_max NOT LIKE '%.%' THEN INTERVAL 999999 MICROSECOND ELSE INTERVAL 0 SECOND END"
+STATISTICS_AUDIT_SQL = """WITH latest AS (
+  SELECT * FROM file_catalog QUALIFY row_number() OVER (PARTITION BY file_name, row_group, column_name ORDER BY last_updated DESC, table_name DESC) = 1),
+clean AS (SELECT * FROM latest WHERE table_name = 'trade_positions')""" + " UNION ALL ".join(
+    [
+        *[_audited(c, "statistics_min", "statistics_max") for c in ("account_code", "instrument")],
+        *[_audited(c, *_NUMBER) for c in ("sales_amount", "quantity", "record_id")],
+        _audited("booked_at", "TRY_CAST(statistics_min AS TIMESTAMP)", f"TRY_CAST(statistics_max AS TIMESTAMP) + {_WHOLE_SECOND}"),
+    ]
+)
