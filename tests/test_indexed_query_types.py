@@ -81,7 +81,7 @@ def test_report_as_of_a_time_is_the_same_in_every_session_time_zone(spark):
 def test_csv_reads_back_the_same(spark, workdir):
     from varlake.sources.sinks import read_csv, write_csv
 
-    keys = [" padded ", "tab\t", 'quo"ted', 'end"', "back\\slash", 'mixed\\"', "two\nlines", "comma,", "é", None, "#x"]
+    keys = [" padded ", "tab\t", 'quo"ted', 'end"', "back\\slash", 'mixed\\"', "two\nlines", "comma,", "é", None, "#x", "", " ", '""', "\\N", "\\\\N", "N", "NULL"]
     df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, key string")
     write_csv(df, f"{workdir}/csv")
     assert sorted(tuple(r) for r in read_csv(spark, f"{workdir}/csv", df.schema).collect()) == sorted(enumerate(keys))

@@ -76,6 +76,7 @@ class IndexedQuery:
 LAKE_QUERY = IndexedQuery()
 DAILY_QUERY = IndexedQuery(date_range=(date(2025, 10, 24), date(2025, 10, 26)), value="1000")
 """What the daily round asks once the catalog is synced."""
+LOOKED_UP_ACCOUNTS = ["ACC-0000017", "ACC-0000023"]
 AUDITED_COLUMNS = ["account_code", "instrument", "sales_amount", "quantity", "record_id", "booked_at"]
 REFRESH_DATE = date(2025, 10, 8)
 TRACKED_TABLE = "trade_positions"

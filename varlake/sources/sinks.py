@@ -7,14 +7,18 @@ stays parallel at any size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fields come back as they were: white space kept, quotes doubled, line breaks inside quotes. Only an
-# empty text comes back as NULL.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+NULL_TEXT = "\\N"
+"""Stands for NULL. A text that is this, or this after more backslashes, is written with one backslash more."""
+LIKE_NULL = r"^\\+N$"
+# Fields come back as they were: white space kept, quotes doubled, line breaks inside quotes, empty text apart from NULL.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": NULL_TEXT}
 
 
 def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...], dynamic: bool = False) -> None:
@@ -49,7 +53,8 @@ WRITTEN_SCHEMA = T.StructType(
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes ``df`` as CSV with a header, replacing earlier output at ``path``."""
-    out = df.coalesce(1) if single_file else df
+    marked = _with_texts(df, lambda c: F.when(c.rlike(LIKE_NULL), F.concat(F.lit("\\"), c)).otherwise(c))
+    out = marked.coalesce(1) if single_file else marked
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -58,7 +63,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _with_texts(reader.csv(path), lambda c: F.when(c.rlike(LIKE_NULL), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with every text column changed."""
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
 
 
 def write_tables(spark: SparkSession, tables: list[CsvTable], out_dir: str) -> DataFrame:
