@@ -73,3 +73,21 @@ def similar_groups(texts, size=4, percent=85):
                 root[i] = root[j] = min(root[i], root[j])
                 changed = True
     return [(len(s), r) for s, r in zip(sets, root)]
+
+
+def tiles(doc, item, least):
+    """Greedy string tiling by its definition: the longest stretch of unmarked words that both share, time and again."""
+    in_doc, in_item, found = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for d in range(len(doc)):
+            for i in range(len(item)):
+                n = 0
+                while d + n < len(doc) and i + n < len(item) and doc[d + n] == item[i + n] and d + n not in in_doc and i + n not in in_item:
+                    n += 1
+                best = min(best, (-n, d, i))
+        if -best[0] < least:
+            return found
+        in_doc.update(range(best[1], best[1] - best[0]))
+        in_item.update(range(best[2], best[2] - best[0]))
+        found.append((best[1], best[2], -best[0]))

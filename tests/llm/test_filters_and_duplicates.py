@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import brute
@@ -87,6 +88,12 @@ def test_near_duplicate_groups_match_plain_version(spark, documents, rows):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({k: 1 for k in [*set(expected.values()), None]})
 
 
+def test_other_texts_under_a_repeated_key_stay(documents):
+    texts = [prose(60), prose(60), prose(60)]
+    kept = near_duplicates.keep_one_each(documents([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2]), (3, texts[2])]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2])])
+
+
 @pytest.mark.parametrize("crowded", [400, 2])
 def test_links_connect_all_close_fingerprints(spark, crowded):
     rng = random.Random(3)
@@ -140,20 +147,28 @@ def test_passage_removal_shuffles_the_texts_once(documents, rows):
 
 
 def test_tiles_are_longest_first_and_never_overlap():
-    item = "a b c d e f g h i j k l".split()
-    doc = "g h i j k l x a b c d e f g h y a b c d e".split()
-    seeds = [(d, i) for d in range(len(doc) - 4) for i in range(len(item) - 4) if doc[d : d + 5] == item[i : i + 5]]
-    assert decontamination.tile(doc, item, seeds) == [(7, 0, 8)]
-    assert decontamination.tile(doc[:7] + doc[16:], item, [(0, 6), (1, 7), (7, 0)]) == [(0, 6, 6), (7, 0, 5)]
+    rng = random.Random(9)
+    for _ in range(300):
+        item, doc = (rng.choices("abc"[: rng.randint(1, 3)], k=rng.randint(0, 40)) for _ in range(2))
+        shared = [(d, i, decontamination.stretch(doc, item, d, i)) for d in range(len(doc)) for i in range(len(item)) if not (d and i and doc[d - 1] == item[i - 1])]
+        assert decontamination.tile(shared) == brute.tiles(doc, item, 5), (doc, item)
+
+
+def test_repetitive_texts_take_little_time(documents, spark):
+    items = [(1, " ".join(["same"] * 200)), (2, prose(30))]
+    block = decontamination._Block(items)
+    started = time.perf_counter()
+    assert [m[0] for m in block.matches([b"same"] * 1600, 0.5)] == [1]
+    assert time.perf_counter() - started < 0.5
 
 
 def test_contaminated_documents_are_found_when_reordered(spark, documents):
     passage = prose(40).split()
     items = spark.createDataFrame([(7, " ".join(passage)), (8, "too short"), (9, None), (None, prose(12))], "item_id bigint, text string")
     rows = [(1, prose(50) + " " + " ".join(passage) + " " + prose(50)), (2, " ".join(passage[20:] + ["and"] + passage[:20]).upper()),
-            (3, prose(200)), (4, " ".join(passage[:12]) + " " + prose(90)), (5, None), (6, "too short"), (None, ", ".join(passage))]
+            (3, prose(200)), (4, " ".join(passage[:12]) + " " + prose(90)), (5, None), (6, "Too short!"), (None, ", ".join(passage)), (11, "by far too short")]
     docs = documents(rows)
     found = decontamination.contaminated_documents(docs, items).collect()
-    assert {(r.doc_id, r.item_id, r.n_tiles) for r in found} == {(1, 7, 1), (2, 7, 2), (None, 7, 1)}
+    assert {(r.doc_id, r.item_id, r.n_tiles) for r in found} == {(1, 7, 1), (2, 7, 2), (None, 7, 1), (6, 8, 1)}
     clean = decontamination.without_contaminated(docs, items)
-    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {3, 4, 5, 6}
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {3, 4, 5, 11}

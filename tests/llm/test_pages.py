@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 
 import pytest
 import support
@@ -80,6 +81,27 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert html_text.main_text(headed) == "Headline\nA text of several words."
 
 
+def test_names_hide_boxes_but_no_text_of_the_article():
+    kept = {
+        '<h2 id="related-work">Related work</h2><p>x y</p>': "Related work\nx y",
+        '<p id="social-impact">Social impact</p>': "Social impact",
+        '<p>a <span class="search-term">term</span> b</p>': "a term b",
+        '<article><div class="article-header"><h1>Head</h1></div><p>text</p></article>': "Head\ntext",
+        "<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn></math> and <object data=x>this</object> hold</p>": "so x=1 and this hold",
+        '<div class="site-header">Site</div><p>text</p><ul class="related-posts-2"><li>other</ul><div id="comments">a long comment</div>': "text",
+        '<div class="widget">nothing but a widget</div>': "nothing but a widget",
+    }
+    assert {page: html_text.main_text(page) for page in kept} == kept
+
+
+@pytest.mark.parametrize("tag", ["button", "select", "script", "a", "div"])
+def test_a_page_cut_off_inside_a_tag_takes_no_time(tag):
+    page = f"<p>text</p><{tag}" + "".join(f" a{k}=\"it's\"" for k in range(1000))
+    started = time.perf_counter()
+    assert html_text.main_text(page) == html_text.main_text(page + " b='") == "text"
+    assert time.perf_counter() - started < 1
+
+
 def test_hosts_agree_on_the_container(spark):
     usual = "<body><div class=story-{0}><p>{1}</div><div class=related><p>no</div><div class=latest><p>{2}</div></body>"
     rows = [(i, "http://h.example/x", usual.format(i, f"text {i} of the story", "x")) for i in range(5)]

@@ -6,7 +6,8 @@ remains. Tiles never overlap, and may come in any order. A document is contamina
 cover enough of the item.
 
 Shared stretches start from seeds. Every five-word window of the items is hashed, and a running
-Karp-Rabin hash over each document finds the places where one occurs. Words are compared without
+Karp-Rabin hash over each document finds the places where one occurs; only the first of neighbouring
+places starts a stretch. Words are compared without
 case and ASCII punctuation.
 
 The benchmark is the query set: its items are taken in blocks of bounded size, and each block is
@@ -19,6 +20,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,30 +52,33 @@ def running_hashes(words: list[bytes], size: int = MIN_TILE_WORDS) -> np.ndarray
     return total
 
 
-def tile(doc: list[bytes], item: list[bytes], seeds: list[tuple[int, int]], least: int = MIN_TILE_WORDS) -> list[tuple[int, int, int]]:
-    """Greedy string tiling of ``item`` with stretches of ``doc``: tiles as (start in the document,
-    start in the item, words), longest first. ``seeds`` are pairs of starts of equal windows."""
-    in_doc, in_item = set(), set()
+def stretch(doc: list[bytes], item: list[bytes], d: int, i: int) -> int:
+    """How many words are equal from ``d`` in the document and ``i`` in the item on."""
+    most = min(len(doc) - d, len(item) - i)
+    return next((n for n in range(most) if doc[d + n] != item[i + n]), most)
+
 
-    def length(d: int, i: int) -> int:
-        n = 0
-        while d + n < len(doc) and i + n < len(item) and doc[d + n] == item[i + n] and d + n not in in_doc and i + n not in in_item:
-            n += 1
-        return n
+def tile(stretches: list[tuple[int, int, int]], least: int = MIN_TILE_WORDS) -> list[tuple[int, int, int]]:
+    """Greedy string tiling of an item with stretches of a document.
 
-    queue = [(-length(d, i), d, i) for d, i in seeds]
+    Takes all whole stretches that both share and returns the tiles, longest first; both as (start in the
+    document, start in the item, words). What a tile leaves of another stretch takes part as stretches of its own.
+    """
+    in_doc, in_item = set(), set()
+    queue = [(-n, d, i) for d, i, n in stretches if n >= least]
     heapq.heapify(queue)
     tiles = []
     while queue:
         longest, d, i = heapq.heappop(queue)
-        if -longest < least:
-            break
-        if (now := length(d, i)) < -longest:  # a tile took part of it meanwhile
-            heapq.heappush(queue, (-now, d, i))
+        taken = [k for k in range(-longest) if d + k in in_doc or i + k in in_item]
+        if taken:
+            for before, after in pairwise([-1, *taken, -longest]):
+                if after - before > least:
+                    heapq.heappush(queue, (before + 1 - after, d + before + 1, i + before + 1))
             continue
-        in_doc.update(range(d, d + now))
-        in_item.update(range(i, i + now))
-        tiles.append((d, i, now))
+        in_doc.update(range(d, d - longest))
+        in_item.update(range(i, i - longest))
+        tiles.append((d, i, -longest))
     return tiles
 
 
@@ -82,10 +87,15 @@ class _Block:
 
     def __init__(self, items: list[tuple]):
         self.items = [(key, plain_words(text)) for key, text in items]
-        self.at = defaultdict(list)
-        for number, (_, words) in enumerate(self.items):
+        self.short = defaultdict(list)  # items without a window, by all of their words
+        self.at = defaultdict(list)  # item, start and the window before, by window
+        for number, (key, words) in enumerate(self.items):
+            if 0 < len(words) < MIN_TILE_WORDS:
+                self.short[tuple(words)].append(key)
+            before = None
             for start, code in enumerate(running_hashes(words).tolist()):
-                self.at[code].append((number, start))
+                self.at[code].append((number, start, before))
+                before = code
         codes = np.fromiter(self.at, dtype=np.uint64, count=len(self.at))
         self.shift = np.uint64(64 - max(16, int(len(codes)).bit_length() + 5))
         self.seen = np.zeros(1 << (64 - int(self.shift)), dtype=bool)  # most windows are dismissed here
@@ -93,19 +103,21 @@ class _Block:
 
     def matches(self, doc: list[bytes], coverage: float) -> Iterator[tuple]:
         """(item key, share covered, tiles) of the items that ``doc`` covers far enough."""
+        yield from ((key, 1.0, 1) for key in (self.short.get(tuple(doc), ()) if len(doc) < MIN_TILE_WORDS else ()))
         codes = running_hashes(doc)
-        seeds = defaultdict(list)
+        shared = defaultdict(list)
         for d in np.flatnonzero(self.seen[codes >> self.shift]).tolist():
-            for number, i in self.at.get(int(codes[d]), ()):
-                seeds[number].append((d, i))
-        for number, pairs in seeds.items():
+            last = int(codes[d - 1]) if d else -1
+            for number, i in [(number, i) for number, i, before in self.at.get(int(codes[d]), ()) if before != last]:
+                shared[number].append((d, i))  # only where a stretch starts
+        for number, starts in shared.items():
             key, words = self.items[number]
-            reach = {i + k for _, i in pairs for k in range(MIN_TILE_WORDS)}
-            if len(reach) < coverage * len(words):  # tiles can't cover more than their seeds
+            stretches = [(d, i, stretch(doc, words, d, i)) for d, i in starts]
+            if sum(n for *_, n in stretches) < coverage * len(words):  # tiles can't cover more
                 continue
-            tiles = tile(doc, words, pairs)
+            tiles = tile(stretches)
             share = sum(n for *_, n in tiles) / len(words)
-            if share >= coverage:
+            if tiles and share >= coverage:
                 yield key, share, len(tiles)
 
 
@@ -122,7 +134,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, key: str = "do
     """``key``, ``item``, ``coverage`` and ``n_tiles`` for each document and benchmark item whose
     words the document's tiles cover to at least ``coverage``.
 
-    Items under five words have no seeds and match nothing; so do NULL texts. Each row of ``docs``
+    Items under five words match documents that hold nothing else; NULL texts match nothing. Each row of ``docs``
     is judged for itself, so repeated rows repeat their matches.
     """
     columns = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))

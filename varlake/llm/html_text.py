@@ -8,8 +8,8 @@
 3. Each page is read again and its text taken from the container at its host's winning path, or
    from its own best container if it has none there.
 
-Menus, headers, footers, asides, forms, scripts, styles and elements whose class or id marks them as
-adverts, notices, sidebars or reader comments are never text.
+Menus, headers, footers, asides, forms, scripts, styles and boxes whose class or id marks them as
+adverts, notices, sidebars or reader comments are never text, unless a page has no other.
 """
 
 from __future__ import annotations
@@ -23,47 +23,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varlake.llm.lookup import look_up
 from varlake.llm.url_filter import url_host
+from varlake.sources.scratch import materialize
 
-# A tag with its attributes, a comment, a declaration, or an element whose content isn't markup.
+# A tag with its attributes, a comment, a declaration, or an element whose content isn't text. Attributes
+# are taken once and for all, so that a page cut off inside a tag is not tried in every other way.
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|math|select|button|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select|button)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+# Tags that end the block before them. All others, unknown ones and formulas too, are part of a line of text.
+BREAKING = frozenset(
+    "address article aside blockquote body br caption center col colgroup dd details dialog dir div dl dt fieldset figcaption figure footer form frameset "
+    "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li link main menu meta nav ol optgroup option p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 ASIDE = frozenset("head nav header footer aside form dialog menu".split())
 CONTAINERS = frozenset("html body main article section div td".split())
 HEADINGS = frozenset(["h1", "h2"])
-# Words of a class, id or role that mark what isn't the article.
+TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd".split())
+# Words of a class, id or role that mark what isn't the article, ...
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner comment comments disqus replies respond sidebar "
     "menu nav navbar navigation breadcrumb breadcrumbs cookie cookies consent notice notices popup modal newsletter subscribe "
     "share sharing social related recommended footer header masthead widget pagination pager complementary contentinfo search".split()
 )
+# ... and words that may stand beside them. Any other word, as in related-work or article-header, speaks for the text.
+PLAIN = frozenset(
+    "a area at bar block bottom box btn button buttons by col column container content de div follow for global home icons in inner item items js left links list "
+    "main media middle module more new of on outer overlay page pages panel post posts primary right row secondary section signup site slot sticky stories sub the "
+    "thread to top unit us user wp wrap wrapper".split()
+)
 _PART = re.compile(r"[a-z]+")
 
 
+def _is_mark(name: str) -> bool:
+    parts = _PART.findall(name)
+    return not MARKS.isdisjoint(parts) and all(part in MARKS or part in PLAIN for part in parts)
+
+
 def _class_path(tag: str, attributes: str) -> tuple[str, bool]:
-    """The tag with its classes, numbers left out, and whether they mark it as not the article."""
+    """The tag with its classes, numbers left out, and whether they mark it as not the article.
+
+    Lines of text are never marked; the ids of headings and paragraphs name their subject and don't count."""
     names, marked = [], False
     for kind, *values in _NAMES.findall(attributes):
         value = next((v for v in values if v), "").lower()
-        marked = marked or not MARKS.isdisjoint(_PART.findall(value))
+        if kind.lower() == "class" or tag in BREAKING - TEXTS:
+            marked = marked or tag in BREAKING and any(map(_is_mark, value.split()))
         if kind.lower() == "class":
             names += sorted(_DIGITS.sub("", value).split())
     return ".".join([tag, *names]), marked
 
 
 class Page:
-    """The blocks of text on a page, each with the containers around it."""
+    """The blocks of text on a page, each with the containers around it.
+
+    If nothing is left but what names mark as not the article, the names don't count."""
 
     def __init__(self, source: str):
+        self._read(source, by_name=True)
+        if not self.blocks:
+            self._read(source, by_name=False)
+
+    def _read(self, source: str, by_name: bool) -> None:
         self.paths: list[str] = [""]
         self.parents: list[int] = [0]
         self.headed: set[int] = set()  # containers with a main heading of their own
@@ -88,25 +116,25 @@ class Page:
             tag = (match[3] or "").lower()
             if not tag:
                 continue
-            if tag not in INLINE:
+            if tag in BREAKING:
                 close()
             if match[2]:
                 for k in range(len(stack) - 1, 0, -1):
                     if stack[k][0] == tag:
                         del stack[k:]
                         break
-                    if tag in INLINE and stack[k][0] not in INLINE or tag == "p" and stack[k][0] in CONTAINERS:
+                    if tag not in BREAKING and stack[k][0] in BREAKING or tag == "p" and stack[k][0] in CONTAINERS:
                         break  # a stray end tag closes nothing outside its own block
                 continue
             if tag in VOID:
                 continue
             _, container, hidden = stack[-1]
-            if tag not in INLINE:
-                while stack[-1][0] in INLINE or stack[-1][0] == "p":  # a new block ends an open paragraph
+            if tag in BREAKING:
+                while stack[-1][0] and stack[-1][0] not in BREAKING or stack[-1][0] == "p":  # a new block ends an open paragraph
                     stack.pop()
                 _, container, hidden = stack[-1]
             name, marked = _class_path(tag, match[4]) if match[4] else (tag, False)
-            hidden = hidden or tag in ASIDE or marked and tag not in ("html", "body", "article", "main")
+            hidden = hidden or tag in ASIDE or by_name and marked and tag not in ("html", "body", "article", "main")
             if tag in HEADINGS:
                 self.headed.add(container)
             if tag in CONTAINERS and not hidden and (tag == "article" or "/article" not in self.paths[container]):
@@ -150,7 +178,8 @@ def main_text(source: str, winner: str | None = None) -> str:
 
 
 def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
-    """``host`` and ``path``, the container path most of its pages vote for (of equals, the first by name)."""
+    """Every ``host`` with its number of ``pages`` and ``path``, the container path most of them vote for
+    (of equals, the first by name; NULL if none has any html)."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,8 +187,8 @@ def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], names=["host", "path"])
 
     votes = pages.select(url_host(F.col(url)).alias("host"), F.col(source).cast("string")).mapInArrow(vote, "host string, path string")
-    counts = votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("n"))
-    return counts.groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), "path")).alias("path"))
+    counts = votes.groupBy("host", "path").agg(F.count("*").alias("n"))
+    return counts.groupBy("host").agg(F.sum("n").alias("pages"), F.min_by("path", F.when(F.col("path").isNotNull(), F.struct(-F.col("n"), "path"))).alias("path"))
 
 
 def extract_text(pages: DataFrame, url: str = "url", source: str = "html", into: str = "text") -> DataFrame:
@@ -178,5 +207,7 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", into:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.string())], names=schema.names)
 
     rows = pages.select(*[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(others)], F.col(source).cast("string").alias("html"), url_host(F.col(url)).alias("host"))
-    placed = rows.join(host_paths(pages, url, source), "host", "left").select(*schema.names[:-1], "html", "path")
+    winners = materialize(pages.sparkSession, host_paths(pages, url, source), "host-paths")
+    total = winners.agg(F.coalesce(F.sum("pages"), F.lit(0))).first()[0]
+    placed = look_up(rows, winners, "host", "pages", total).select(*schema.names[:-1], "html", "path")
     return placed.mapInArrow(extract, schema).toDF(*others, into)

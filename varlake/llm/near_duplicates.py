@@ -144,9 +144,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the smallest key.
 
-    Of rows that repeat a key one stays. Rows without a key can't be told apart and all stay.
+    Of rows that repeat a key and text one stays; texts that share a key stay or go together. Rows
+    without a key can't be told apart and all stay.
     """
     groups = near_duplicate_groups(docs.where(F.col(key).isNotNull()), key, text)
     kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    kept_docs = docs.join(kept, key, "left_semi").dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept_docs = docs.join(kept, key, "left_semi").dropDuplicates([key, text]).select(*[F.col(f"`{c}`") for c in docs.columns])
     return kept_docs.union(docs.where(F.col(key).isNull()))
