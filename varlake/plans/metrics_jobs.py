@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varlake.operators import approx, history, quality
-from varlake.plans.params import ALL_REGIONS
+from varlake.operators import approx, capacity, history, quality
+from varlake.operators.unusual import unusual_values
+from varlake.plans.params import ALL_REGIONS, CAPACITY_DAYS
 from varlake.plans.variance_jobs import comparison_flags, metrics_table
 from varlake.sources.metrics import path_partitions
+from varlake.sources.scratch import materialize
 from varlake.sources.tables import read_table
 
 
@@ -74,3 +76,14 @@ def approx_model_cpu_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region and snapshot date read from each distinct source file path."""
     return path_partitions(metrics_table(spark, data_dir))
+
+
+def capacity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and CPU quantiles over the last 7 and 30 days of every region and date, from daily summaries written once."""
+    summaries = materialize(spark, capacity.daily_summaries(metrics_table(spark, data_dir)), "daily-summaries")
+    return capacity.window_summaries(summaries, CAPACITY_DAYS, {"p50": 0.5, "p95": 0.95})
+
+
+def variance_unusual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals that stray from their own key's history."""
+    return unusual_values(metrics_table(spark, data_dir))

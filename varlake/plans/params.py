@@ -30,6 +30,9 @@ ALL_REGIONS = Comparison(region=None)
 AS_OF_CUTOFF = datetime(2025, 10, 9, 6, 0, 0)
 """Load-time cutoff at which the daily report is reproduced."""
 
+CAPACITY_DAYS = (7, 30)
+"""Lengths of the windows that capacity is planned by."""
+
 SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.5, 1.0, 1.5)
 """Ratio thresholds tried when tuning the report."""
 

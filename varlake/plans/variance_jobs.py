@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from varlake.functions.columns import KEYS, MEASURES, RAW, SEC
 from varlake.functions.expr import any_null
 from varlake.operators import compare, variance
+from varlake.operators.drivers import change_drivers
 from varlake.operators.pairing import SIDE, filter_snapshot, key_sums, pair_snapshots, snapshot_pairs, snapshot_sums
 from varlake.plans.params import (
     ALL_REGIONS,
@@ -436,3 +437,8 @@ def compare_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
         compare.paired_group_sums(metrics_table(spark, data_dir), MONTHLY_GROUPS.baseline_date, MONTHLY_GROUPS.compare_date, MONTHLY_GROUPS.region)
     )
     return compared.select("parameter_group", "pct_change_raw_hours", "pct_change_sec")
+
+
+def variance_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest groups, instances, models or combinations that explain each region's change in raw hours."""
+    return change_drivers(metrics_table(spark, data_dir), DAILY.baseline_date, DAILY.compare_date)
