@@ -1,9 +1,8 @@
 """Checks on loaded metric rows and on stored report requests.
 
-Metric rows are checked for missing key parts, NaN measures and exact repeats. Repeats are looked for
-by a hash of each row, which is all that is shuffled of most. Only rows whose hash comes again are
-grouped on every column, with partial counts on the map side, so a row repeated many times never
-lands whole in one task.
+Metric rows are checked for missing key parts, NaN measures and exact repeats. They are read once and
+grouped on every column, with partial counts on the map side, so a row repeated many times never lands
+whole in one task. All findings come from the distinct rows, written once to the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -44,26 +43,15 @@ def _nan_measure(df: DataFrame) -> F.Column:
     return reduce(lambda a, b: a | b, tests) if tests else F.lit(False)
 
 
-def _with_copies(rows: DataFrame) -> DataFrame:
-    """Distinct ``rows`` with ``_copies``, how often each occurs."""
-    columns = rows.columns
-    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
-    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash", F.lit(True).alias("_again"))
-    marked = hashed.join(written_side(again, "repeated-hashes"), "_hash", "left")
-    single = marked.where(F.col("_again").isNull()).select(*columns, F.lit(1).cast("long").alias("_copies"))
-    grouped = marked.where("_again").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return single.union(grouped)
-
-
 def check_metrics(metrics: DataFrame) -> MetricsCheck:
     """Sorts metric rows into clean rows and quarantined rows with their reasons.
 
     ``null_key``: a key part is NULL. ``nan_measure``: a measure is NaN (NULL alone is fine).
     ``exact_repeat``: the row equals an earlier row in every column; every copy after the first
-    counts. A row may have several reasons.
+    counts. A row may have several reasons. The metrics are read here, once.
     """
     columns = metrics.columns
-    distinct = _with_copies(metrics)
+    distinct = written_side(metrics.groupBy(*columns).agg(F.count("*").alias("_copies")), "distinct-metrics")
     null_key, nan = any_null(KEYS), _nan_measure(metrics)
     repeated = F.col("_copies") > 1
     reasons = F.filter(
