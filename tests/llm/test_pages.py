@@ -152,6 +152,19 @@ def test_only_declared_responses_lose_their_headers(spark, workdir):
     assert {r.uri: r.digest for r in found} == {uri: "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode() for uri, (_, payload) in records.items()}
 
 
+def test_large_archives_are_read_in_small_batches():
+    contents = [b"x" * 6_000_000] * 7 + [b"y"]
+    rows = ((str(k), content) for k, content in enumerate(contents))
+    assert [b.num_rows for b in archives._batches(rows, ["uri", "payload"])] == [3, 3, 2]
+
+
+def test_first_filter_mistakes_no_more_keys_than_are_listed(spark):
+    listed = spark.createDataFrame([(f"listed{k}",) for k in range(50)], "key string")
+    others = spark.range(200_000).selectExpr("concat('other', id) AS key")
+    cascade = url_filter.Cascade(listed, others.union(listed))
+    assert cascade.levels[0].bits > 50 * url_filter.BITS_PER_KEY and all(level.bits < 5_000 for level in cascade.levels[1:])
+
+
 def test_broken_arc_header_is_an_error():
     with pytest.raises(ValueError, match="no ARC record header at byte"):
         list(archives.arc_records(arc("1", "x", [("http://a.example/ with space 192.0.2.1 1997 text/html", b"x")])))

@@ -15,9 +15,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 from varlake.sources.scratch import materialize
 
 RECORDS_PER_FILE = 2_000
+BATCH_BYTES = 16 << 20
+"""Bytes of payloads that a task takes out of an archive at a time."""
 MIN_REVISIT_BYTES = 1_000
 """Smaller payloads are stored again rather than referred to."""
 # Fields of a record's header line, by version of the archive.
@@ -39,8 +43,22 @@ _HTTP_URI = "(?i)^https?://"
 _HTTP_TYPE = "application/http"
 
 
-def _unpacked(data: bytes) -> bytes:
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+def _opened(data: bytes) -> io.BufferedIOBase:
+    """An archive as a stream, which unpacks no more than is read."""
+    return gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+
+
+def _batches(rows: Iterable[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """``rows`` in batches of about ``BATCH_BYTES``. The last column is the payload, the others are text."""
+    waiting, size = [], 0
+    for row in chain(rows, [None]):
+        if waiting and (row is None or size >= BATCH_BYTES):
+            columns = list(zip(*waiting))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns[:-1]), pa.array(columns[-1], pa.binary())], names=names)
+            waiting, size = [], 0
+        if row is not None:
+            waiting.append(row)
+            size += len(row[-1])
 
 
 def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -49,23 +67,19 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     The version is read from the opening ``filedesc:`` record. A header line with the wrong number
     of fields or without a length is a ValueError: nothing after it can be placed.
     """
-    fields, at = ARC_FIELDS["1"], 0
-    while at < len(data):
-        if data[at : at + 1] in b"\r\n":
-            at += 1
+    fields, stream = ARC_FIELDS["1"], _opened(data)
+    for line in iter(stream.readline, b""):
+        if not (text := line.decode("utf-8", "replace").rstrip("\r\n")):
             continue
-        end = data.find(b"\n", at)
-        end = len(data) if end < 0 else end
-        line = data[at:end].decode("utf-8", "replace").rstrip("\r").split(" ")
-        first = line[0].startswith("filedesc:")
-        if not line[-1].isdigit() or not first and len(line) != len(fields):
-            raise ValueError(f"no ARC record header at byte {at}: {' '.join(line)[:200]}")
-        content = data[end + 1 : end + 1 + int(line[-1])]
-        at = end + 1 + int(line[-1])
+        parts = text.split(" ")
+        first = parts[0].startswith("filedesc:")
+        if not parts[-1].isdigit() or not first and len(parts) != len(fields):
+            raise ValueError(f"no ARC record header at byte {stream.tell() - len(line)}: {text[:200]}")
+        content = stream.read(int(parts[-1]))
         if first:
             fields = ARC_FIELDS[content.split(b" ", 1)[0].decode()]
         else:
-            yield dict(zip(fields, line)), content
+            yield dict(zip(fields, parts)), content
 
 
 def _payload(content: bytes, http: bool) -> bytes:
@@ -86,19 +100,17 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ARC files under ``path``: ``uri``, ``ip``, ``date`` (ISO), ``mime``,
     ``record_id`` and ``digest`` as WARC has them, and ``payload`` (all that was stored)."""
 
+    def rows(name: str, data: bytes) -> Iterator[tuple]:
+        for number, (header, content) in enumerate(arc_records(data)):
+            http = bool(re.match(_HTTP_URI, header["uri"])) or header["mime"].lower().startswith(_HTTP_TYPE)
+            digest = "sha1:" + base64.b32encode(hashlib.sha1(_payload(content, http)).digest()).decode()
+            record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{header["uri"]} {header["date"]} {number} {name}')}>"
+            yield header["uri"], header["ip"], _iso_date(header["date"]), header["mime"], record_id, digest, content
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, data in zip(batch.column(0), batch.column(1)):
-                rows = []
-                for number, (header, content) in enumerate(arc_records(_unpacked(data.as_py()))):
-                    name_ = f"{header['uri']} {header['date']} {number} {name.as_py().rpartition('/')[2]}"
-                    http = bool(re.match(_HTTP_URI, header["uri"])) or header["mime"].lower().startswith(_HTTP_TYPE)
-                    digest = "sha1:" + base64.b32encode(hashlib.sha1(_payload(content, http)).digest()).decode()
-                    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name_)}>"
-                    rows.append((header["uri"], header["ip"], _iso_date(header["date"]), header["mime"], record_id, digest, content))
-                columns = [pa.array(x, pa.binary() if n == "payload" else pa.string()) for n, x in zip(_NAMES, zip(*rows))]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(columns, names=_NAMES)
+            for path, data in zip(batch.column(0), batch.column(1)):
+                yield from _batches(rows(path.as_py().rpartition("/")[2], data.as_py()), _NAMES)
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, _RECORD)
 
@@ -141,16 +153,14 @@ def write_warc(records: DataFrame, path: str, prefer: Column | None = None, min_
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names in lower case) and content of each record in a WARC file, by declared length."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        header = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-        at = end + 4 + int(header["content-length"])
-        yield header, data[end + 4 : at]
-        at += 4
+    stream = _opened(data)
+    while first := stream.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record at byte {stream.tell() - len(first)}")
+        lines = iter(lambda: stream.readline().decode("utf-8", "replace").rstrip("\r\n"), "")
+        header = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        yield header, stream.read(int(header["content-length"]))
+        stream.read(4)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -159,13 +169,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     names = ["record_id", "record_type", "uri", "digest", "refers_to"]
     fields = ["warc-record-id", "warc-type", "warc-target-uri", "warc-payload-digest", "warc-refers-to"]
 
+    def rows(data: bytes) -> Iterator[tuple]:
+        for header, content in warc_records(data):
+            yield *map(header.get, fields), _payload(content, header.get("content-type", "").lower().startswith(_HTTP_TYPE))
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
-                if records := list(warc_records(_unpacked(data.as_py()))):
-                    columns = [pa.array([h.get(f) for h, _ in records], pa.string()) for f in fields]
-                    payloads = [_payload(c, h.get("content-type", "").lower().startswith(_HTTP_TYPE)) for h, c in records]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(payloads, pa.binary())], names=[*names, "payload"])
+                yield from _batches(rows(data.as_py()), [*names, "payload"])
 
     schema = ", ".join(f"{n} string" for n in names) + ", payload binary"
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, schema)

@@ -30,6 +30,8 @@ from varlake.sources.scratch import materialize
 
 BLOCK_DOCS = 2_000
 """Documents per block, at most."""
+BLOCK_BYTES = 8_000_000
+"""Bytes of text from which on a block ends, so that long documents don't add up."""
 PART_TOKENS = 1_000_000
 """Tokens per part, on average."""
 FREQUENT_WORDS = 1_000
@@ -52,6 +54,16 @@ def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
 
 
+def _cut(batch: pa.RecordBatch, block_docs: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` (texts in its third column) in blocks of ``block_docs`` documents or ``BLOCK_BYTES``, whichever comes first."""
+    start, size = 0, 0
+    for row, text in enumerate(batch.column(2).cast(pa.binary()), 1):
+        size += len(text.as_buffer()) if text.is_valid else 0
+        if size >= BLOCK_BYTES or row - start == block_docs or row == batch.num_rows:
+            yield batch.slice(start, row - start)
+            start, size = row, 0
+
+
 def _code(rows: DataFrame, key_type: T.DataType, block_docs: int) -> DataFrame:
     """One row per block of ``rows`` (``key``, ``held_out``, ``text``): the documents' keys, marks and
     lengths, the sorted hashes of its words, its texts as positions among them, and frequent words."""
@@ -61,8 +73,7 @@ def _code(rows: DataFrame, key_type: T.DataType, block_docs: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start in range(0, batch.num_rows, block_docs):
-                docs = batch.slice(start, block_docs)
+            for docs in _cut(batch, block_docs):
                 numbers: defaultdict[bytes, int] = defaultdict()
                 numbers.default_factory = numbers.__len__
                 texts = []

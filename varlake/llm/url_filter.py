@@ -17,6 +17,7 @@ Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,10 +68,16 @@ class Level:
         return found[0] & found[1] & found[2]
 
 
-def _level(keys: DataFrame, number: int, count: int) -> Level:
+def _bits_per_key(listed: int, others: int) -> int:
+    """Bits with which a filter of ``listed`` keys mistakes about as many of ``others`` at most."""
+    mistakes = listed / max(others, listed)
+    return max(BITS_PER_KEY, math.ceil(HASHES / -math.log1p(-min(mistakes ** (1 / HASHES), 0.5))))
+
+
+def _level(keys: DataFrame, number: int, count: int, bits_per_key: int = BITS_PER_KEY) -> Level:
     """The filter of ``count`` distinct keys (``key``)."""
     spark = keys.sparkSession
-    size = count * BITS_PER_KEY // 64 + 1
+    size = count * bits_per_key // 64 + 1
     places = keys.select(F.explode(F.array(*_places(F.col("key"), number, 64 * size))).alias("place"))
     ones = places.selectExpr("shiftright(place, 6) AS word", "shiftleft(1L, CAST(place & 63 AS INT)) AS bits")
     words = ones.union(spark.range(size).selectExpr("id AS word", "0L AS bits")).groupBy("word").agg(F.bit_or("bits").alias("bits"))
@@ -87,7 +94,8 @@ class Cascade:
         self.levels: list[Level] = []
         theirs = None
         while count := ours.count():
-            level = _level(ours, len(self.levels) + 1, count)
+            others = 0 if self.levels else universe.agg(F.approx_count_distinct("key")).first()[0]
+            level = _level(ours, len(self.levels) + 1, count, _bits_per_key(count, others))
             self.levels.append(level)
             if theirs is None:
                 # keys repeat a great deal, so they are told apart only once the filter has passed them
