@@ -147,7 +147,11 @@ def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Of rows that repeat a key and text one stays; texts that share a key stay or go together. Rows
     without a key can't be told apart and all stay.
     """
+    spark = docs.sparkSession
     groups = near_duplicate_groups(docs.where(F.col(key).isNotNull()), key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    kept_docs = docs.join(kept, key, "left_semi").dropDuplicates([key, text]).select(*[F.col(f"`{c}`") for c in docs.columns])
-    return kept_docs.union(docs.where(F.col(key).isNull()))
+    keys = groups.groupBy(key).agg(F.count("*").alias("_rows"), F.max(F.col(key) == F.col("component_id")).alias("_first"))
+    # written, so that its size is known and few keys are broadcast instead of shuffling all texts
+    kept = materialize(spark, keys.where("_first").select(key, "_rows"), "kept")
+    once, repeated = (docs.join(kept.where(which).select(key), key, "left_semi") for which in ("_rows = 1", "_rows > 1"))
+    every = once.union(repeated.dropDuplicates([key, text]))
+    return every.select(*[F.col(f"`{c}`") for c in docs.columns]).union(docs.where(F.col(key).isNull()))
