@@ -150,8 +150,8 @@ def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     spark = docs.sparkSession
     groups = near_duplicate_groups(docs.where(F.col(key).isNotNull()), key, text)
     keys = groups.groupBy(key).agg(F.count("*").alias("_rows"), F.max(F.col(key) == F.col("component_id")).alias("_first"))
-    # written, so that its size is known and few keys are broadcast instead of shuffling all texts
     kept = materialize(spark, keys.where("_first").select(key, "_rows"), "kept")
-    once, repeated = (docs.join(kept.where(which).select(key), key, "left_semi") for which in ("_rows = 1", "_rows > 1"))
+    # merged at every size, so that what a small corpus needs tells what a large one will
+    once, repeated = (docs.join(kept.where(which).select(key).hint("merge"), key, "left_semi") for which in ("_rows = 1", "_rows > 1"))
     every = once.union(repeated.dropDuplicates([key, text]))
     return every.select(*[F.col(f"`{c}`") for c in docs.columns]).union(docs.where(F.col(key).isNull()))
