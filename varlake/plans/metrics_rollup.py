@@ -36,7 +36,7 @@ def update_rollup(spark: SparkSession, path: str, storage: DataFrame, run: int,
     """
     read = lambda name, schema: read_version(spark, path, name, schema)
     files, sums, dates = read("files", FILES), read("sums", SUMS), read("dates", DATES)
-    stored = storage.select(*FILES.names).alias("new")
+    stored = materialize(spark, storage.select(*FILES.names), "stored-files").alias("new")  # one listing, whatever comes meanwhile
     states = stored.join(files.alias("old"), F.col("new.file_name") == F.col("old.file_name"), "full")
     changed = ~F.col("new.file_size").eqNullSafe(F.col("old.file_size"))
     changes = materialize(spark, states.where(changed).select(*[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in FILES.names], F.col("new.file_name").isNotNull().alias("stored")), "changed-files")
