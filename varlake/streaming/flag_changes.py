@@ -7,11 +7,11 @@ only differences go on. A timer reports the keys that no later row touches.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +26,7 @@ from varlake.streaming.jobs import file_stream
 GROUP = ("region", *KEYS)
 SUMS = [name for m in MEASURES for name in (m.base, m.comp)]
 FLAGS = [m.flag for m in MEASURES]
+CHANGE = Row(*GROUP, "changed_at", *[f"before_{c}" for c in SUMS], *SUMS)
 WAIT = "1 day"
 """How far load times may run behind the latest one seen before the report is made."""
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,28 +43,28 @@ class RunningSums(StatefulProcessor):
         fields = [T.StructField(c, T.DoubleType()) for c in SUMS] + [T.StructField("reported", T.BooleanType())]
         self.state = handle.getValueState("sums", T.StructType(fields))
 
-    def _change(self, key: tuple, at: datetime, before: list[float], after: list[float]) -> pd.DataFrame:
-        return pd.DataFrame([[*key, at, *before, *after]], columns=[*GROUP, "changed_at", *[f"before_{c}" for c in SUMS], *SUMS])
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else None
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        state = self.state.get()
         sums, reported = (list(state[:-1]), state[-1]) if state else ([0.0] * len(SUMS), False)
-        for at, own in pd.concat(rows).groupby("loaded_at", sort=True):
-            late = at.to_pydatetime() > self.report_time
+        loads = defaultdict(list)
+        for row in rows:
+            loads[row["loaded_at"]].append([row[c] for c in SUMS])
+        for at in sorted(loads):
+            late = at > self.report_time
             if late and not reported:
-                yield self._change(key, self.report_time, [0.0] * len(SUMS), sums)
+                yield CHANGE(*key, self.report_time, *[0.0] * len(SUMS), *sums)
                 reported = True
-            before, sums = sums, [a + b for a, b in zip(sums, own[SUMS].sum())]
+            before, sums = sums, [a + sum(own) for a, own in zip(sums, zip(*loads[at]))]
             if late:
-                yield self._change(key, at, before, sums)
+                yield CHANGE(*key, at, *before, *sums)
         if state is None and not reported:
             self.handle.registerTimer(int(self.report_time.replace(tzinfo=timezone.utc).timestamp() * 1000))
-        self.state.update((*map(float, sums), reported))
+        self.state.update((*sums, reported))
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
         *sums, reported = self.state.get()
         if not reported:
-            yield self._change(key, self.report_time, [0.0] * len(SUMS), sums)
+            yield CHANGE(*key, self.report_time, *[0.0] * len(SUMS), *sums)
             self.state.update((*sums, True))
 
     def close(self) -> None:
@@ -84,7 +85,7 @@ def flag_changes(stream: DataFrame, report_time: datetime, c: Comparison = ALL_R
     instant = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("loaded_at")).cast("timestamp")
     timed = rows.select(*GROUP, "loaded_at", instant.alias("_time"), *sides).withWatermark("_time", WAIT)
     found = T.StructType([*[stream.schema[k] for k in GROUP], T.StructField("changed_at", T.TimestampNTZType()), *[T.StructField(f"{p}{s}", T.DoubleType()) for p in ("before_", "") for s in SUMS]])
-    steps = timed.groupBy(*GROUP).transformWithStateInPandas(RunningSums(report_time), found, "Append", "EventTime")
+    steps = timed.groupBy(*GROUP).transformWithState(RunningSums(report_time), found, "Append", "EventTime")
     after = with_flags(steps, c.pct_threshold, c.thresholds).select(*GROUP, "changed_at", F.struct(*FLAGS).alias("now"), *[F.col(f"before_{s}").alias(s) for s in SUMS])
     both = with_flags(after, c.pct_threshold, c.thresholds).select(*GROUP, "changed_at", "now", F.struct(*FLAGS).alias("before"))
     return both.where("now <> before").select(*GROUP, "changed_at", "now.*")
