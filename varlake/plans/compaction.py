@@ -54,7 +54,8 @@ def compact(
     due = files.where(~F.col("file_name").contains(f"/{FOLDER}")).select(*PARTITION).distinct()
     old = materialize(spark, files.join(due, PARTITION, "left_semi").select("file_name", "file_size", *PARTITION), "old-files")
     name = F.col("file_name")
-    rows = read_files(old.withColumn("path", locate(name) if locate else name), schema)
+    # written first, as finding the ranges to sort by takes a pass over all rows: each small file is opened once
+    rows = materialize(spark, read_files(old.withColumn("path", locate(name) if locate else name), schema), "old-rows")
     numbered = materialize(spark, _numbered(spark, rows, [F.asc_nulls_last(order_by), F.col(unique)], rows_per_file), "numbered-rows")
     had = numbered.groupBy(*PARTITION).agg(F.count_distinct("file_name").alias("old_files"))
     made = numbered.groupBy(*PARTITION, "file_no").agg(F.count("*").alias("rows"), F.min(order_by).alias("min_value"), F.max(order_by).alias("max_value"))
