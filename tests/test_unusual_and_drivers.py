@@ -12,9 +12,10 @@ import duckdb
 import pytest
 import support
 
-from varlake.functions.columns import KEYS
+from varlake.functions.columns import KEYS, MEASURES
 from varlake.operators.drivers import change_drivers
 from varlake.operators.renames import renamed_keys
+from varlake.operators.unusual import unusual_values
 from varlake.plans import metrics_jobs, variance_jobs
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -170,3 +171,11 @@ def test_capacity_windows(spark, folder):
         for q, value in ((0.5, r.p50), (0.95, r.p95)):
             rank = lambda p: values[min(max(math.ceil(p * len(values)), 1), len(values)) - 1]
             assert value is None if not values else rank(q - 0.01) <= value <= rank(q + 0.01)
+
+
+def test_measures_part_after_the_last_shuffle(spark):
+    """A key's texts are the larger part of a row, so they are not repeated for every measure before rows are grouped."""
+    columns = [*KEYS, *(m.column for m in MEASURES)]
+    one = spark.range(3).selectExpr("'nam' AS region", "date_add(DATE '2025-10-01', int(id)) AS eod_date", *[f"{'string' if c in KEYS else 'double'}(id) AS {c}" for c in columns])
+    plan = unusual_values(one)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Aggregate")

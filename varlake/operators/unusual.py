@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,13 +28,18 @@ def unusual_values(metrics: DataFrame) -> DataFrame:
     so NumPy works them out for thousands of keys at a time.
     """
     sums = snapshot_sums(metrics.where(~any_null(KEYS)))
-    named = [F.struct(F.lit(m.stem).alias("measure"), F.lit(m.default_delta).alias("standard"), F.col(m.stem).alias("value")) for m in MEASURES]
-    values = sums.select("region", *KEYS, "eod_date", F.inline(F.array(*named))).where(F.col("value").isNotNull())
-    tags = ["region", *KEYS, "measure"]
-    days = F.sort_array(F.collect_list(F.struct("eod_date", "value")))
-    series = values.groupBy(*tags, "standard").agg(days.alias("days")).where(F.size("days") > 1)
+    stems, tags = [m.stem for m in MEASURES], ["region", *KEYS, "measure"]
+    together = sums.groupBy("region", *KEYS).agg(F.sort_array(F.collect_list(F.struct("eod_date", *stems))).alias("_days"))
+
+    def days_of(stem: str) -> Column:
+        values = F.transform("_days", lambda d: F.struct(d["eod_date"].alias("eod_date"), d[stem].alias("value")))
+        return F.filter(values, lambda d: d["value"].isNotNull())
+
+    # measures part only here, so a key's texts are shuffled once for all of them
+    named = [F.struct(F.lit(m.stem).alias("measure"), F.lit(m.default_delta).alias("standard"), days_of(m.stem).alias("days")) for m in MEASURES]
+    series = together.select("region", *KEYS, F.inline(F.array(*named))).where(F.size("days") > 1)
     series = series.select(*tags, "standard", F.col("days.eod_date").alias("dates"), F.col("days.value").alias("values"))
-    found = T.StructType([*[values.schema[c] for c in (*tags, "eod_date")], *[T.StructField(c, T.DoubleType()) for c in ("value", "usual", "allowed")], T.StructField("history", T.LongType())])
+    found = T.StructType([*[series.schema[c] for c in tags], sums.schema["eod_date"], *[T.StructField(c, T.DoubleType()) for c in ("value", "usual", "allowed")], T.StructField("history", T.LongType())])
     return series.mapInArrow(_strays(found.names), found).select("region", "eod_date", *KEYS, "measure", "value", "usual", "allowed", "history")
 
 
