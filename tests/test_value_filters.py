@@ -42,6 +42,21 @@ def test_filters_admit_all_held_values_and_few_others(spark, held):
     assert vf.files_that_may_hold(changed, filters, "code", ["none has this"]).count() == len(held)
 
 
+def test_making_filters_reads_the_rows_once(spark, workdir):
+    os.makedirs(workdir, exist_ok=True)
+    log = f"{workdir}/reads"
+
+    def read(batches):
+        with open(log, "a") as handle:
+            handle.write("x")
+        yield from batches
+
+    given = spark.createDataFrame([("f", 1, "A1"), ("f", 1, "A2"), ("g", 1, None)], "file_name string, file_size long, code string")
+    filters = vf.value_filters(given.coalesce(1).mapInArrow(read, given.schema), "code")
+    assert {(r.file_name, r.bitmaps) for r in filters.collect()} == {("f", 1), ("g", 0)}
+    assert os.path.getsize(log) == 1
+
+
 def test_lookup_equals_a_full_scan(spark, workdir, held):
     for k, (name, values) in enumerate(held.items()):
         folder = f"{workdir}/lake/t/region=emea/eod_date=2025-01-0{1 + k % 9}"

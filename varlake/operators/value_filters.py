@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from varlake.operators import catalog as cat
 from varlake.sources.files import read_files
+from varlake.sources.tables import written_side
 
 BITMAP_BITS = 8 * 4096
 """Bits of what ``bitmap_construct_agg`` returns."""
@@ -35,10 +36,10 @@ def value_filters(rows: DataFrame, column: str) -> DataFrame:
     """Filters of the values of ``column``, compared as text, per ``file_name`` and ``file_size`` of ``rows``.
 
     One row per bitmap: ``file_name``, ``file_size``, ``column_name``, ``bitmaps`` (how many the file has), ``bitmap``
-    (its number) and ``bits``. A file with nothing but NULLs has one row without bits.
+    (its number) and ``bits``. A file with nothing but NULLs has one row without bits. ``rows`` are read here, once.
     """
     file = ["file_name", "file_size"]
-    values = rows.select(*file, F.col(column).cast("string").alias("value")).distinct()
+    values = written_side(rows.select(*file, F.col(column).cast("string").alias("value")).distinct(), "file-values")
     sizes = values.groupBy(*file).agg(F.ceil(F.count("value") / VALUES_PER_BITMAP).alias("bitmaps"))
     placed = values.where(F.col("value").isNotNull()).join(sizes, file)
     bits = placed.select(*file, _bitmap_of(F.col("value"), F.col("bitmaps")).alias("bitmap"), F.explode(F.array(*_positions(F.col("value")))).alias("bit"))
