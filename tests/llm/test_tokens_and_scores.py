@@ -40,6 +40,26 @@ def test_token_files_hold_the_corpus_in_order(spark, documents, workdir):
         assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found]).tolist()][: len(found)]
 
 
+def test_new_words_are_encoded_together():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read(), memory=50)
+    whole, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    plain = " ".join(f"word{k}é, it's" for k in range(900))
+    texts = [plain, f"{plain} \u0120x", *ODD_TEXTS, *SPACED, "a \n b", " \nx\n", "x\n", "<|endoftext|> <|endoftext|>x  "]
+    for text in texts:
+        found = np.frombuffer(encoder.encode([text or ""])[0], dtype=np.int32)
+        assert found.tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
+        if text is plain:
+            assert sum(given) < 10
+
+
 def held(row):
     return row % 5 == 2
 

@@ -29,15 +29,21 @@ STRIPE_BYTES = 64 << 20
 INDEX_STRIDE = 1_000
 REMEMBERED_WORDS = 300_000
 _SPACES = "\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+_CUT = re.compile(f" (?=[^{_SPACES}])")
+_AMID_SPACES = re.compile(f" (?![^{_SPACES}])(?<=[{_SPACES}] )")
+
+
+def _words(text: str) -> list[str]:
+    """``text`` cut at spaces, but never within white space that the tokenizer may keep together."""
+    return _CUT.split(text) if _AMID_SPACES.search(text) else text.split(" ")  # the latter is faster
 
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    Such a tokenizer splits a text before it merges bytes, and no part that it splits off reaches
-    from a word into the white space after it. A word with the white space before it therefore has
-    the same ids wherever it stands.
+    Such a tokenizer splits a text before it merges bytes, and always does so before a space that has
+    no white space on one of its sides. A word with that space therefore has the same ids wherever it
+    stands. Tables hold such words without their space.
     """
 
     def __init__(self, model: str, memory: int = REMEMBERED_WORDS):
@@ -45,24 +51,38 @@ class WordEncoder:
         self.memory = memory
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words that aren't used again go with the next change of tables
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a space
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it. They are encoded as one text, in which every
+        word begins at a token that begins with a space."""
+        joined = self._encode([" " + " ".join(words)])[0]
+        starts = (np.flatnonzero(self.spaced[np.frombuffer(joined, dtype=np.int32)]) * 4).tolist()
+        if len(starts) != len(words) or starts[0]:  # words that hold spaces
+            return self._encode([" " + w for w in words])
+        return [joined[a:b] for a, b in zip(starts, [*starts[1:], len(joined)])]
 
     def _learn(self, words: set[str]) -> None:
         known = words & self.older.keys()
         self.ids.update((w, self.older[w]) for w in known)
         new = list(words - known)
-        for k in range(0, len(new), 10_000):  # bounds what the tokenizer's own results take
-            part = new[k : k + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.ids.update((w, array("i", e.ids).tobytes()) for w, e in zip(part, found))
+        for k in range(0, len(new), 500):  # bounds what the tokenizer's own results take
+            part = new[k : k + 500]
+            self.ids.update(zip(part, self._encode_words(part)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as native 32-bit integers."""
         if len(self.ids) > self.memory:
             self.ids, self.older = {}, self.ids
-        pieces = [_PIECES.findall(t) for t in texts]
-        found = [list(map(self.ids.get, p)) for p in pieces]
-        self._learn({w for p, f in zip(pieces, found) if None in f for w, ids in zip(p, f) if ids is None})
-        return [b"".join(map(self.ids.__getitem__, p) if None in f else f) for p, f in zip(pieces, found)]
+        pieces = [_words(t) for t in texts]
+        openings = self._encode([p.pop(0) for p in pieces])
+        self._learn({w for w in set().union(*pieces) if w not in self.ids})
+        return [first + b"".join(map(self.ids.__getitem__, p)) for first, p in zip(openings, pieces)]
 
 
 @lru_cache(maxsize=1)
